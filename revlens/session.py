@@ -8,6 +8,7 @@ its ``spark.checkpoint.dir``; jobs read that folder from the session.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -60,15 +61,16 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or folder
 
 
-def output_root(spark: SparkSession, job: str) -> str:
+def output_root(spark: SparkSession, job: str, source: str = "") -> str:
     """Where a job writes its datasets when no folder is given.
 
-    ``revlens.output.dir`` wins when set; otherwise a ``revlens/<job>`` folder
-    under the shared checkpoint folder, stable across reruns so that reruns
-    overwrite.
+    ``revlens.output.dir`` wins when set; otherwise a ``revlens`` folder under
+    the shared checkpoint folder. Inside it, one folder per job and source
+    tables folder, stable across reruns so that reruns overwrite or skip.
     """
     base = spark.conf.get("revlens.output.dir", None) or os.path.join(shared_dir(spark), "revlens")
-    return os.path.join(base, job)
+    tag = hashlib.sha1(source.encode()).hexdigest()[:10] if source else "default"
+    return os.path.join(base, job, tag)
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

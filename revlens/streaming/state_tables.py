@@ -1,0 +1,85 @@
+"""Stream sources and partition-scoped state tables for ``foreachBatch`` sinks.
+
+A streaming job here keeps its results in ordinary Parquet tables partitioned
+by a key that bounds what one micro-batch can touch (an hour, a day, a hash
+bucket of order ids, a batch id). Each batch reads only the partitions it
+touches, merges its rows in, cuts the lineage with ``checkpoint()`` into the
+shared checkpoint folder, and rewrites just those partitions with a dynamic
+partition overwrite. Merges are idempotent, so when Spark replays a batch after
+a failure (same batch id, same input files) the tables end up the same.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from revlens.session import shared_dir
+
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def stream_table(spark: SparkSession, folder: str, table: str, schema: T.StructType,
+                 files_per_batch: int = 1) -> DataFrame:
+    """Stream a table's Parquet files in arrival (file modification) order.
+
+    ``<folder>/<table>.parquet`` may be a folder of part files or a single file;
+    a single file is picked out of its folder by name.
+    """
+    path = os.path.join(folder, f"{table}.parquet")
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    local = path.removeprefix("file:")
+    if "://" not in path or path.startswith("file:"):
+        if os.path.isfile(local):
+            return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None before its first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def merge_partitions(rows: DataFrame, path: str, partition_col: str, merge: Merge) -> DataFrame:
+    """Merge ``rows`` into the partitions of the table at ``path`` that they touch.
+
+    ``merge`` turns (stored rows of those partitions + new rows) into the rows
+    to keep. Returns the merged rows of the touched partitions (checkpointed),
+    which are also written over exactly those partitions.
+    """
+    spark = rows.sparkSession
+    shared_dir(spark)
+    touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
+    if not touched:
+        return rows.limit(0)
+    stored = read_or_none(spark, path)
+    combined = rows
+    if stored is not None:
+        old = stored.where(F.col(partition_col).isin(touched)).select(*rows.columns)
+        combined = old.unionByName(rows)
+    merged = merge(combined).checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+    return merged
+
+
+def overwrite_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
+    """Replace the partitions of ``path`` present in ``rows``; leave the others untouched."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+
+
+def run_until_caught_up(stream_df: DataFrame, handler: Callable[[DataFrame, int], None],
+                        checkpoint: str) -> None:
+    """Process everything the source holds now, then stop; restartable from ``checkpoint``."""
+    query = (stream_df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
