@@ -1,0 +1,15 @@
+"""Query plans: each module builds DataFrames for one family of reports or jobs.
+
+Beside the modules, ``<query>.sql`` files state in DuckDB SQL what a query
+returns over the same tables; the test suite compares each query with its
+statement.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql(name: str) -> str:
+    """The DuckDB statement of what query ``name`` returns."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
