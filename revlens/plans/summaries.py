@@ -126,7 +126,7 @@ def discount_margin_correlation(fact: DataFrame) -> DataFrame:
     vy = n * F.col("syy") - F.col("sy") * F.col("sy")
     r = F.when((n >= 2) & (vx > 0) & (vy > 0),
                cov.cast("double") / F.sqrt(vx.cast("double") * vy.cast("double")))
-    r3 = F.round(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)), 3).cast(T.DecimalType(38, 3))
+    r3 = F.round(r, 3).cast(T.DecimalType(38, 3))
     return s.select(r3.alias("r")).select(
         "r", F.when(F.col("r") < 0, "Negative").when(F.col("r") >= 0, "Positive").alias("label")
     )
