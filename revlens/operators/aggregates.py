@@ -7,9 +7,10 @@ fact's ``order_id`` partitioning satisfies without a shuffle, and the report's
 own group-by then shuffles order rows, not line rows. Hot customers or reps are
 harmless here: both steps aggregate map-side before their shuffle.
 
-``attach_totals`` adds a one-row aggregate (a grand total, a min and max) to
-every row with a broadcast hash join on a constant key: the broadcast side is
-one row by construction, and the other side stays distributed.
+``attach_totals`` adds the values of a one-row aggregate (a grand total, a
+min and max) to every row as scalar subqueries: Spark evaluates each once and
+embeds the value in the outer plan, so no join is needed, and the shuffle
+feeding both the aggregate and the rows is shared between them.
 """
 
 from __future__ import annotations
@@ -19,9 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ONE = "_totals_key"
-
-
 def by_order_then(fact: DataFrame, keys: Sequence[str], sums: Sequence[str],
                   extra: Sequence[Column] = ()) -> DataFrame:
     """Group fact rows by ``keys`` with ``orders`` = distinct orders and sums of ``sums``.
@@ -42,6 +40,5 @@ def by_order_then(fact: DataFrame, keys: Sequence[str], sums: Sequence[str],
 
 
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach the single row of ``totals`` to every row of ``df``."""
-    one = totals.withColumn(_ONE, F.lit(0))
-    return df.withColumn(_ONE, F.lit(0)).join(F.broadcast(one), _ONE).drop(_ONE)
+    """Add each column of the single-row ``totals`` to every row of ``df``."""
+    return df.withColumns({c: totals.select(c).scalar() for c in totals.columns})

@@ -21,14 +21,18 @@ from revlens.sources.model import SalesModel
 from revlens.sources.schemas import AMOUNT, MEASURE
 
 
-def delivered_lines(m: SalesModel, with_products: bool) -> DataFrame:
+ORDER_ATTRS = ("customer_id", "rep_id", "order_date")
+
+
+def delivered_lines(m: SalesModel, with_products: bool, attrs: tuple[str, ...] = ORDER_ATTRS) -> DataFrame:
     """Distinct lines of Delivered orders with line ``revenue`` (and ``cost`` with products).
 
-    Carries order_id, customer_id, rep_id, order_date, product_id and quantity.
-    With ``with_products`` the lines are inner-joined to products, so lines of
-    unknown products drop out, as in the queries that need a cost.
+    Carries the line's columns and the order attributes ``attrs``; asking only
+    for what a query needs keeps the order scan narrow. With ``with_products``
+    the lines are inner-joined to products, so lines of unknown products drop
+    out, as in the queries that need a cost.
     """
-    heads = m.orders.where(is_delivered()).select("order_id", "customer_id", "rep_id", "order_date")
+    heads = m.orders.where(is_delivered()).select("order_id", *attrs)
     rows = m.lines().join(heads, "order_id")
     if with_products:
         products = m.products.select("product_id", "product_name", "category", "unit_cost")
@@ -37,22 +41,22 @@ def delivered_lines(m: SalesModel, with_products: bool) -> DataFrame:
     return rows.withColumn("revenue", line_revenue())
 
 
-def delivered_orders(m: SalesModel, with_products: bool) -> DataFrame:
+def delivered_orders(m: SalesModel, with_products: bool, attrs: tuple[str, ...] = ORDER_ATTRS) -> DataFrame:
     """One row per Delivered order that has lines: unrounded revenue (and cost) sums.
 
     ``revenue`` is null when every line's revenue is null. The group-by runs on
     the order_id partitioning of the lines, so it adds no shuffle.
     """
-    lines = delivered_lines(m, with_products)
+    lines = delivered_lines(m, with_products, attrs)
     aggs = [F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines")]
     if with_products:
         aggs.append(F.sum("cost").alias("cost"))
-    return lines.groupBy("order_id", "customer_id", "rep_id", "order_date").agg(*aggs)
+    return lines.groupBy("order_id", *attrs).agg(*aggs)
 
 
 def revenue_overview(m: SalesModel) -> DataFrame:
     """One row: distinct Delivered orders, exact revenue, cost, gross profit and margin."""
-    orders = delivered_orders(m, with_products=True)
+    orders = delivered_orders(m, with_products=True, attrs=())
     totals = orders.agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("revenue").alias("total_revenue"),
@@ -70,7 +74,7 @@ def revenue_overview(m: SalesModel) -> DataFrame:
 
 def monthly_revenue_trend(m: SalesModel) -> DataFrame:
     """Delivered revenue and profit per calendar month, with a 'Mon yyyy' label."""
-    orders = delivered_orders(m, with_products=True)
+    orders = delivered_orders(m, with_products=True, attrs=("order_date",))
     monthly = orders.groupBy(
         F.year("order_date").alias("year"), F.month("order_date").alias("month"),
         period_label(F.trunc("order_date", "month")).alias("period"),
@@ -121,7 +125,7 @@ def top_products(m: SalesModel, n: int = 10) -> DataFrame:
 
 
 def _segment_orders(m: SalesModel) -> DataFrame:
-    orders = delivered_orders(m, with_products=False)
+    orders = delivered_orders(m, with_products=False, attrs=("customer_id", "order_date"))
     customers = m.customers.select("customer_id", "segment")
     return lookup(orders, customers, "customer_id", dim_rows=m.row_count("customers"))
 
@@ -144,7 +148,7 @@ def segment_analysis(m: SalesModel) -> DataFrame:
 
 def _region_months(m: SalesModel) -> DataFrame:
     """Delivered revenue and line count per customer region and order month."""
-    lines = delivered_lines(m, with_products=False)
+    lines = delivered_lines(m, with_products=False, attrs=("customer_id", "order_date"))
     customers = m.customers.select("customer_id", "region_id")
     regions = m.regions.select("region_id", "region_name")
     per_customer_month = lines.groupBy(
@@ -228,7 +232,7 @@ def rep_leaderboard(m: SalesModel) -> DataFrame:
 
     The rank is SQL ``rank()`` on the unrounded sum: ties share, gaps follow.
     """
-    orders = delivered_orders(m, with_products=False)
+    orders = delivered_orders(m, with_products=False, attrs=("rep_id",))
     per_rep = orders.groupBy("rep_id").agg(
         F.count(F.lit(1)).alias("orders_closed"), F.sum("revenue").alias("rev")
     )
@@ -259,7 +263,7 @@ def order_status_distribution(m: SalesModel) -> DataFrame:
 
 def customer_lifetime_value(m: SalesModel, n: int = 5) -> DataFrame:
     """Top ``n`` customers by Delivered lifetime value (ties to the smaller id)."""
-    orders = delivered_orders(m, with_products=False)
+    orders = delivered_orders(m, with_products=False, attrs=("customer_id", "order_date"))
     per = orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("revenue").alias("rev"),
@@ -290,7 +294,7 @@ def _growth_over_previous(per: DataFrame, keys: list[str]) -> DataFrame:
 
 def yoy_revenue_growth(m: SalesModel) -> DataFrame:
     """Delivered revenue per year and its growth over the previous year present."""
-    orders = delivered_orders(m, with_products=False)
+    orders = delivered_orders(m, with_products=False, attrs=("order_date",))
     yearly = orders.groupBy(F.year("order_date").alias("yr")).agg(F.sum("revenue").alias("rev"))
     yearly = yearly.select("yr", round_amount("rev").alias("revenue"))
     # One row per year: the window over the whole result is bounded by the year span.

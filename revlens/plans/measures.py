@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import as_measure, div0, line_cost, measure_revenue, pct0
+from revlens.operators.aggregates import attach_totals
 from revlens.operators.joins import lookup
 from revlens.operators.ranking import rank_by
 from revlens.plans.fact import is_delivered
@@ -69,7 +70,7 @@ def profitability_measures(m: SalesModel, by: Sequence[str] = ("year", "month"),
     keys = list(by)
     totals = base.groupBy(*keys).agg(F.sum("revenue").alias("rev"), F.sum("cost").alias("cst"))
     d = dlv.groupBy(*keys).agg(F.sum("revenue").alias("d_rev"), F.sum("cost").alias("d_cst"))
-    out = totals.join(d, keys, "left") if keys else _pair(totals, d)
+    out = totals.join(d, keys, "left") if keys else attach_totals(totals, d)
     gp = F.col("rev") - F.col("cst")
     result = out.select(
         *keys,
@@ -81,12 +82,6 @@ def profitability_measures(m: SalesModel, by: Sequence[str] = ("year", "month"),
     return result.orderBy(*keys) if keys else result
 
 
-def _pair(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Join two one-row aggregates (no grouping keys)."""
-    k = "_measure_key"
-    return a.withColumn(k, F.lit(0)).join(F.broadcast(b.withColumn(k, F.lit(0))), k, "left").drop(k)
-
-
 def order_measures(m: SalesModel, by: Sequence[str] = ("year", "month"),
                    filters: Filters | None = None) -> DataFrame:
     """Orders, average order value, cancellation and return rates per group of order headers."""
@@ -100,7 +95,7 @@ def order_measures(m: SalesModel, by: Sequence[str] = ("year", "month"),
     )
     lines = measure_lines(m).select("order_id", "revenue").join(heads, "order_id")
     r = lines.groupBy(*keys).agg(F.sum("revenue").alias("rev"))
-    out = h.join(r, keys, "left") if keys else _pair(h, r)
+    out = h.join(r, keys, "left") if keys else attach_totals(h, r)
     result = out.select(
         *keys, F.col("total_orders").cast("long"),
         div0(F.coalesce(F.col("rev"), F.lit(0)), "total_orders").alias("avg_order_value"),
@@ -274,21 +269,21 @@ def dashboard_measures(m: SalesModel, by: Sequence[str] = ("year", "month"),
     keys = list(by)
     prof = profitability_measures(m, keys, filters)
     orders = order_measures(m, keys, filters)
-    out = prof.join(orders, keys, "full") if keys else _pair(prof, orders)
+    out = prof.join(orders, keys, "full") if keys else attach_totals(prof, orders)
 
     regions = m.regions.select("region_id", "region_name")
     target_keys = [k for k in keys if k in ("year", "month", "region_name")]
     targets = _apply(m.targets.join(F.broadcast(regions), "region_id", "left"),
                      {k: v for k, v in (filters or {}).items() if k in ("year", "month", "region_name")})
     tgt = targets.groupBy(*target_keys).agg(F.sum("target_revenue").alias("_target"))
-    out = out.join(tgt, target_keys, "left") if target_keys else _pair(out, tgt)
+    out = out.join(tgt, target_keys, "left") if target_keys else attach_totals(out, tgt)
 
     customer_keys = [k for k in keys if k in ("region_name", "segment")]
     people = lookup(m.customers.select("customer_id", "segment", "region_id"), regions, "region_id", "left",
                     dim_rows=m.row_count("sales_regions"))
     people = _apply(people, {k: v for k, v in (filters or {}).items() if k in ("region_name", "segment")})
     cust = people.groupBy(*customer_keys).agg(F.count_distinct("customer_id").alias("_customers"))
-    out = out.join(cust, customer_keys, "left") if customer_keys else _pair(out, cust)
+    out = out.join(cust, customer_keys, "left") if customer_keys else attach_totals(out, cust)
 
     rev = F.coalesce(F.col("total_revenue"), F.lit(0))
     cost = F.coalesce(F.col("total_cost"), F.lit(0))

@@ -3,12 +3,14 @@
 CSV is written with a header and read back with a declared schema, never an
 inferred one. Whitespace is kept as stored, fields with quotes, commas or line
 breaks are quoted, empty strings stay distinct from nulls, and dates and
-decimals are parsed exactly.
+decimals are parsed exactly. Files are read with ``multiLine`` so quoted line
+breaks survive; each written part file is then one read task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.sources.schemas import SALES_FACT
@@ -19,8 +21,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
@@ -35,12 +35,25 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "csv") -> None:
     writer.format(fmt).save(path)
 
 
+# CSV writes a null as an empty field and an empty string as "" (quoted). When
+# reading, the quoted form is mapped to this marker first, because the parser
+# would otherwise turn both into null; the marker then becomes "" again.
+_EMPTY_MARKER = "\u0000empty\u0000"
+
+
 def read_dataset(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv") -> DataFrame:
     """Read a dataset written by ``write_dataset`` with its declared schema."""
     reader = spark.read.schema(schema)
-    if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
-    return reader.format(fmt).load(path)
+    if fmt != "csv":
+        return reader.format(fmt).load(path)
+    reader = (reader.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARKER)
+              .option("multiLine", "true").option("mode", "FAILFAST"))
+    df = reader.format(fmt).load(path)
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ])
 
 
 def read_fact_csv(spark: SparkSession, path: str) -> DataFrame:

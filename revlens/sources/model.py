@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.sources import schemas
+from revlens.sources.files import read_dataset
 
 
 def table_path(folder: str, table: str, fmt: str = "parquet") -> str:
@@ -26,11 +27,7 @@ def table_path(folder: str, table: str, fmt: str = "parquet") -> str:
 
 def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one sales table with its declared schema (never inferred)."""
-    schema = schemas.TABLES[table]
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"')
-    return reader.format(fmt).load(table_path(folder, table, fmt))
+    return read_dataset(spark, table_path(folder, table, fmt), schemas.TABLES[table], fmt)
 
 
 @dataclass
@@ -44,7 +41,7 @@ class SalesModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, fmt: str = "parquet") -> SalesModel:
         frames = {name: read_table(spark, folder, name, fmt) for name in schemas.TABLES
-                  if fmt != "parquet" or _exists(table_path(folder, name, fmt))}
+                  if _exists(table_path(folder, name, fmt))}
         return cls(spark, frames)
 
     @classmethod
