@@ -33,7 +33,7 @@ def delivered_lines(m: SalesModel, with_products: bool, attrs: tuple[str, ...] =
     out, as in the queries that need a cost.
     """
     heads = m.orders.where(is_delivered()).select("order_id", *attrs)
-    rows = m.lines().join(heads, "order_id")
+    rows = lookup(m.lines(), heads, "order_id", dim_rows=m.row_count("sales_orders"))
     if with_products:
         products = m.products.select("product_id", "product_name", "category", "unit_cost")
         rows = lookup(rows, products, "product_id", dim_rows=m.row_count("products"))

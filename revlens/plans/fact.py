@@ -62,7 +62,7 @@ def sales_fact(m: SalesModel) -> DataFrame:
     revenue is 0 or null. Rounding is half away from zero.
     """
     products = m.products.select("product_id", "product_name", "category", "sub_category", "unit_cost")
-    rows = m.lines().join(order_headers(m), "order_id")
+    rows = lookup(m.lines(), order_headers(m), "order_id", dim_rows=m.row_count("sales_orders"))
     rows = lookup(rows, products, "product_id", dim_rows=m.row_count("products"))
     revenue = line_revenue()
     cost = line_cost()

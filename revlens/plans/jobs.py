@@ -1,8 +1,7 @@
 """Batch jobs that materialise datasets: the ETL layers, report workbooks and charts.
 
 Each job writes every dataset to its own folder (replacing earlier output)
-and reports one row per dataset with the row count read back from what was
-written. The fact they share is persisted for the duration of the job, so it
+and reports one row per dataset with the number of rows written. The fact they share is persisted for the duration of the job, so it
 is computed once and not once per dataset; if an executor is lost, the missing
 blocks are recomputed from the source tables.
 """
@@ -13,7 +12,7 @@ import os
 from collections.abc import Callable, Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +20,7 @@ from revlens.plans import core, reports, summaries
 from revlens.plans.fact import product_list_margin, sales_detail, sales_fact
 from revlens.plans.views import delivered
 from revlens.session import output_root
-from revlens.sources.files import read_dataset, write_dataset
+from revlens.sources.files import write_dataset
 from revlens.sources.model import SalesModel
 
 DATASET_ROWS = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("rows", T.LongType())])
@@ -31,13 +30,16 @@ Builder = Callable[[], DataFrame]
 
 def write_datasets(spark: SparkSession, out_dir: str, datasets: Iterable[tuple[str, Builder]],
                    fmt: str = "csv") -> DataFrame:
-    """Write each named dataset to ``out_dir/<name>`` and return (dataset, rows) as read back."""
+    """Write each named dataset to ``out_dir/<name>`` and return (dataset, rows written).
+
+    Rows are counted while they are written (an ``Observation`` on the write),
+    so no dataset is computed or read twice.
+    """
     counts = []
     for name, build in datasets:
-        df = build()
-        path = os.path.join(out_dir, name)
-        write_dataset(df, path, fmt)
-        counts.append((name, read_dataset(spark, path, df.schema, fmt).count()))
+        seen = Observation(f"rows_{name}")
+        write_dataset(build().observe(seen, F.count(F.lit(1)).alias("rows")), os.path.join(out_dir, name), fmt)
+        counts.append((name, int(seen.get["rows"])))
     return spark.createDataFrame(counts, DATASET_ROWS)
 
 
@@ -130,7 +132,7 @@ EDA_SECTIONS = (
 
 
 def eda_report(m: SalesModel, top_n: int = 5) -> DataFrame:
-    """The ten-section exploratory report as rows of (section, title, row number, row as JSON).
+    """The ten-section exploratory report as rows of (section, title, row as JSON).
 
     Each section is a distributed query; only its (small) result rows are
     serialised to JSON so the sections can share one table.

@@ -37,6 +37,11 @@ def measure_lines(m: SalesModel) -> DataFrame:
     )
 
 
+def _with_orders(m: SalesModel, lines: DataFrame, heads: DataFrame) -> DataFrame:
+    """Lines inner-joined to (a projection or filter of) the order headers."""
+    return lookup(lines, heads, "order_id", dim_rows=m.row_count("sales_orders"))
+
+
 def _order_attrs(m: SalesModel) -> DataFrame:
     """Order headers with calendar and customer attributes for grouping and slicing."""
     customers = m.customers.select("customer_id", "segment", "region_id")
@@ -63,7 +68,7 @@ def profitability_measures(m: SalesModel, by: Sequence[str] = ("year", "month"),
     Lines count when their order exists; the Delivered measures replace any
     status filter with status = 'Delivered'.
     """
-    rows = measure_lines(m).join(_order_attrs(m), "order_id")
+    rows = _with_orders(m, measure_lines(m), _order_attrs(m))
     status_free = {k: v for k, v in (filters or {}).items() if k != "status"}
     base = _apply(rows, filters)
     dlv = _apply(rows, status_free).where(is_delivered())
@@ -93,7 +98,7 @@ def order_measures(m: SalesModel, by: Sequence[str] = ("year", "month"),
         F.count_if(F.col("status") == "Cancelled").alias("cancelled"),
         F.count_if(F.col("status") == "Returned").alias("returned"),
     )
-    lines = measure_lines(m).select("order_id", "revenue").join(heads, "order_id")
+    lines = _with_orders(m, measure_lines(m).select("order_id", "revenue"), heads)
     r = lines.groupBy(*keys).agg(F.sum("revenue").alias("rev"))
     out = h.join(r, keys, "left") if keys else attach_totals(h, r)
     result = out.select(
@@ -120,7 +125,7 @@ def product_revenue_rank(m: SalesModel) -> DataFrame:
 def rep_revenue_rank(m: SalesModel) -> DataFrame:
     """Every rep name ranked by Delivered revenue (reps without sales: 0)."""
     heads = m.orders.where(is_delivered()).select("order_id", "rep_id")
-    per_rep = measure_lines(m).select("order_id", "revenue").join(heads, "order_id").groupBy("rep_id").agg(
+    per_rep = _with_orders(m, measure_lines(m).select("order_id", "revenue"), heads).groupBy("rep_id").agg(
         F.sum("revenue").alias("rev")
     )
     named = per_rep.join(m.reps.select("rep_id", "rep_name"), "rep_id")
@@ -134,7 +139,7 @@ def rep_revenue_rank(m: SalesModel) -> DataFrame:
 
 def _delivered_revenue_by_region(m: SalesModel) -> DataFrame:
     heads = m.orders.where(is_delivered()).select("order_id", "customer_id")
-    per_customer = measure_lines(m).select("order_id", "revenue").join(heads, "order_id").groupBy(
+    per_customer = _with_orders(m, measure_lines(m).select("order_id", "revenue"), heads).groupBy(
         "customer_id").agg(F.sum("revenue").alias("rev"))
     customers = m.customers.select("customer_id", "region_id")
     return lookup(per_customer, customers, "customer_id", dim_rows=m.row_count("customers")).groupBy(
@@ -159,7 +164,7 @@ def customer_measures(m: SalesModel) -> DataFrame:
     customers = m.customers.select("customer_id", "region_id")
     counts = customers.groupBy("region_id").agg(F.count_distinct("customer_id").alias("n"))
     heads = m.orders.select("order_id", "customer_id")
-    per_customer = measure_lines(m).select("order_id", "revenue").join(heads, "order_id").groupBy(
+    per_customer = _with_orders(m, measure_lines(m).select("order_id", "revenue"), heads).groupBy(
         "customer_id").agg(F.sum("revenue").alias("rev"))
     per_region = lookup(per_customer, customers, "customer_id", dim_rows=m.row_count("customers")).groupBy(
         "region_id").agg(F.sum("rev").alias("rev"))

@@ -37,12 +37,19 @@ class SalesModel:
     spark: SparkSession
     frames: dict[str, DataFrame]
     _counts: dict[str, int] = field(default_factory=dict, repr=False)
+    _sources: dict[str, tuple] = field(default_factory=dict, repr=False)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, fmt: str = "parquet") -> SalesModel:
-        frames = {name: read_table(spark, folder, name, fmt) for name in schemas.TABLES
-                  if _exists(table_path(folder, name, fmt))}
-        return cls(spark, frames)
+        frames, sources = {}, {}
+        for name in schemas.TABLES:
+            path = table_path(folder, name, fmt)
+            if _exists(path):
+                frames[name] = read_table(spark, folder, name, fmt)
+                version = _local_version(path)
+                if version is not None:
+                    sources[name] = (path, fmt, *version)
+        return cls(spark, frames, _sources=sources)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> SalesModel:
@@ -57,7 +64,9 @@ class SalesModel:
         """A copy of the model with some tables swapped (e.g. updated order headers)."""
         merged = dict(self.frames)
         merged.update(frames)
-        return SalesModel(self.spark, merged)
+        sources = {k: v for k, v in self._sources.items() if k not in frames}
+        counts = {k: v for k, v in self._counts.items() if k not in frames}
+        return SalesModel(self.spark, merged, counts, sources)
 
     def table(self, name: str) -> DataFrame:
         try:
@@ -113,12 +122,42 @@ class SalesModel:
         return self.items.repartition("order_id").dropDuplicates(["order_id", "item_id"])
 
     def row_count(self, name: str) -> int:
-        """Row count of a stored table, cached; Parquet answers it from file footers."""
+        """Row count of a table, an upper bound for any projection or filter of it.
+
+        Parquet answers it from file footers. Counts of tables loaded from local
+        folders are remembered per file version (path, size and modification
+        time), so repeated jobs over unchanged files do not count again.
+        """
         if name not in self._counts:
-            self._counts[name] = self.table(name).count()
+            key = self._sources.get(name)
+            if key is not None and key in _COUNT_CACHE:
+                self._counts[name] = _COUNT_CACHE[key]
+            else:
+                self._counts[name] = self.table(name).count()
+                if key is not None:
+                    _COUNT_CACHE[key] = self._counts[name]
         return self._counts[name]
 
 
+_COUNT_CACHE: dict[tuple, int] = {}
+
+
+def _local_version(path: str) -> tuple[int, int] | None:
+    """(total bytes, latest modification time) of a local file or folder; None elsewhere."""
+    if "://" in path and not path.startswith("file:"):
+        return None
+    local = path.removeprefix("file:")
+    if os.path.isfile(local):
+        st = os.stat(local)
+        return st.st_size, st.st_mtime_ns
+    size, latest = 0, 0
+    for root, _, files in os.walk(local):
+        for f in files:
+            st = os.stat(os.path.join(root, f))
+            size, latest = size + st.st_size, max(latest, st.st_mtime_ns)
+    return size, latest
+
+
 def _exists(path: str) -> bool:
     # Local and mounted paths are checked directly; other file systems are
     # assumed present and fail at read time if they are not.
