@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import glob
 import os
+import tempfile
 
 import pytest
 
@@ -15,6 +16,7 @@ from revlens.plans import (
     core,
     fact,
     intake,
+    jobs,
     measures,
     quality,
     reports,
@@ -31,6 +33,10 @@ PLAN_DIR = os.path.dirname(fact.__file__)
 STATEMENTS = sorted(os.path.basename(p)[:-4] for p in glob.glob(os.path.join(PLAN_DIR, "*.sql")))
 
 
+def _scratch() -> str:
+    return tempfile.mkdtemp(prefix="revlens-test-")
+
+
 def _fact_query(fn):
     return lambda m: fn(fact.sales_fact(m))
 
@@ -99,6 +105,16 @@ QUERIES = {
     "create_orders_from_requests": lambda m: intake.create_orders(m, m.requests),
     "apply_order_status_changes": lambda m: status.apply_status_changes(m.orders, m.status_changes),
     "stream_latest_order_status": lambda m: status.latest_changes(m.status_changes),
+    "check_constraints": quality.check_constraints,
+    "reconcile_summary_totals": _fact_query(summaries.reconcile_summary_totals),
+    "register_sql_views": lambda m: views.registered_view_counts(m.spark, views.register_views(m)),
+    "export_raw_layer": lambda m: jobs.export_raw_layer(m, _scratch()),
+    "export_summaries": lambda m: jobs.export_summaries(m, _scratch()),
+    "etl_fact_and_summaries": lambda m: jobs.etl_fact_and_summaries(m, _scratch()),
+    "excel_report_datasets": lambda m: jobs.excel_report_datasets(m, _scratch()),
+    "chart_datasets": lambda m: jobs.chart_datasets(m, _scratch()),
+    "refresh_monthly_kpi_after_changes": lambda m: status.refresh_monthly_kpi(
+        m, status.apply_status_changes(m.orders, m.status_changes), os.path.join(_scratch(), "kpi")),
 }
 
 
