@@ -15,8 +15,9 @@ feeding both the aggregate and the rows is shared between them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,3 +43,20 @@ def by_order_then(fact: DataFrame, keys: Sequence[str], sums: Sequence[str],
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Add each column of the single-row ``totals`` to every row of ``df``."""
     return df.withColumns({c: totals.select(c).scalar() for c in totals.columns})
+
+
+def computed_once(shared: DataFrame, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Evaluate ``build(shared)`` with ``shared`` cached, so many aggregates read it once.
+
+    Branches of one plan that project different columns of the same input do
+    not share its scan, so a query made of several aggregates over one fact
+    would read the source once per aggregate. Here ``shared`` is persisted
+    (memory, spilling to disk), the result is computed and written to the
+    shared checkpoint folder with ``checkpoint()``, and the cache is released.
+    The returned DataFrame reads the (small) checkpointed result.
+    """
+    cached = shared.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return build(cached).checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -20,6 +20,7 @@ from revlens.plans import core, reports, summaries
 from revlens.plans.fact import product_list_margin, sales_detail, sales_fact
 from revlens.plans.views import delivered
 from revlens.session import output_root
+from revlens.operators.aggregates import computed_once
 from revlens.sources.files import write_dataset
 from revlens.sources.model import SalesModel
 
@@ -134,10 +135,14 @@ EDA_SECTIONS = (
 def eda_report(m: SalesModel, top_n: int = 5) -> DataFrame:
     """The ten-section exploratory report as rows of (section, title, row as JSON).
 
-    Each section is a distributed query; only its (small) result rows are
-    serialised to JSON so the sections can share one table.
+    Each section is a distributed query over one cached copy of the fact; only
+    the sections' (small) result rows are serialised to JSON so that they can
+    share one table.
     """
-    fact = sales_fact(m)
+    return computed_once(sales_fact(m), lambda fact: _eda_sections(m, fact, top_n))
+
+
+def _eda_sections(m: SalesModel, fact: DataFrame, top_n: int) -> DataFrame:
     parts = [
         summaries.headline_kpis(fact),
         summaries.status_counts(fact),

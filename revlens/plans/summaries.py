@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.functions import pct, ratio
-from revlens.operators.aggregates import attach_totals, by_order_then
+from revlens.operators.aggregates import attach_totals, by_order_then, computed_once
 from revlens.plans.fact import sales_fact
 from revlens.plans.views import delivered, monthly_kpi
 from revlens.sources.model import SalesModel
@@ -167,31 +167,41 @@ SUMMARY_NAMES = ("monthly_summary", "category_summary", "region_summary", "produ
                  "rep_summary", "segment_summary", "monthly_kpi")
 
 
+RECONCILE_COLUMNS = ("order_id", "order_date", "status", "year", "month", "month_name", "category",
+                     "region_name", "product_name", "rep_name", "segment", "customer_id", "quantity",
+                     "revenue", "cost", "profit", "margin_pct")
+
+
 def reconcile_summary_totals(fact: DataFrame) -> DataFrame:
     """Check that each Delivered summary adds up to the Delivered fact's revenue.
 
     One row per summary: its revenue total, the fact's, and whether they match.
+    The seven summaries are built from one cached copy of the Delivered fact.
     """
     builders = {
         "monthly_summary": monthly_summary, "category_summary": category_summary,
         "region_summary": region_summary, "product_summary": product_summary,
         "rep_summary": rep_summary, "segment_summary": segment_summary, "monthly_kpi": monthly_kpi,
     }
-    parts = [
-        builders[name](fact).agg(F.sum("revenue").cast(AMOUNT).alias("summary_revenue"))
-        .select(F.lit(name).alias("summary"), "summary_revenue")
-        for name in SUMMARY_NAMES
-    ]
-    summaries = parts[0]
-    for p in parts[1:]:
-        summaries = summaries.unionByName(p)
-    fact_total = delivered(fact).agg(F.sum("revenue").cast(AMOUNT).alias("fact_revenue"))
-    out = attach_totals(summaries, fact_total)
-    return out.select(
-        "summary", "summary_revenue", "fact_revenue",
-        F.coalesce(F.col("summary_revenue") == F.col("fact_revenue"),
-                   F.col("summary_revenue").isNull() & F.col("fact_revenue").isNull()).alias("matches"),
-    )
+
+    def build(dlv: DataFrame) -> DataFrame:
+        parts = [
+            builders[name](dlv).agg(F.sum("revenue").cast(AMOUNT).alias("summary_revenue"))
+            .select(F.lit(name).alias("summary"), "summary_revenue")
+            for name in SUMMARY_NAMES
+        ]
+        summaries = parts[0]
+        for p in parts[1:]:
+            summaries = summaries.unionByName(p)
+        fact_total = dlv.agg(F.sum("revenue").cast(AMOUNT).alias("fact_revenue"))
+        out = attach_totals(summaries, fact_total)
+        return out.select(
+            "summary", "summary_revenue", "fact_revenue",
+            F.coalesce(F.col("summary_revenue") == F.col("fact_revenue"),
+                       F.col("summary_revenue").isNull() & F.col("fact_revenue").isNull()).alias("matches"),
+        )
+
+    return computed_once(delivered(fact).select(*RECONCILE_COLUMNS), build)
 
 
 def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
