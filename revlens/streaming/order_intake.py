@@ -22,25 +22,41 @@ from revlens.sources.model import SalesModel
 from revlens.streaming.state_tables import overwrite_partitions, read_or_none, run_until_caught_up, stream_table
 
 
-def intake_handler(m: SalesModel, outcomes_path: str):
-    """The ``foreachBatch`` function of the intake stream."""
+def intake_handler(m: SalesModel, out_dir: str):
+    """The ``foreachBatch`` function of the intake stream.
+
+    Besides the outcomes, each batch records the largest order and item ids it
+    issued in a small ``issued_ids`` table (one row per batch), so the next
+    batch finds where to continue without scanning earlier outcomes.
+    """
     spark = m.spark
+    outcomes_path = os.path.join(out_dir, "outcomes")
+    issued_path = os.path.join(out_dir, "issued_ids")
     # The order and line tables are static while the stream runs: read their maxima once.
     first_order = m.orders.agg(F.coalesce(F.max("order_id"), F.lit(0))).first()[0]
     first_item = m.items.agg(F.coalesce(F.max("item_id"), F.lit(0))).first()[0]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = read_or_none(spark, outcomes_path)
         fresh = batch
         order_ids = spark.createDataFrame([(first_order,)], "order_id long")
         item_ids = spark.createDataFrame([(first_item,)], "item_id long")
+        stored = read_or_none(spark, outcomes_path)
         if stored is not None:
-            prior = stored.where(F.col("batch_id") < batch_id)
-            fresh = fresh.join(prior.select("request_id"), "request_id", "left_anti")
-            order_ids = order_ids.unionByName(prior.select("order_id"))
-            item_ids = item_ids.unionByName(prior.select("item_id"))
+            answered = stored.where(F.col("batch_id") < batch_id).select("request_id")
+            fresh = fresh.join(answered, "request_id", "left_anti")
+        issued = read_or_none(spark, issued_path)
+        if issued is not None:
+            earlier = issued.where(F.col("batch_id") < batch_id)
+            order_ids = order_ids.unionByName(earlier.select(F.col("max_order_id").alias("order_id")))
+            item_ids = item_ids.unionByName(earlier.select(F.col("max_item_id").alias("item_id")))
         outcomes = create_orders(m, fresh, order_ids, item_ids).withColumn("batch_id", F.lit(batch_id))
-        overwrite_partitions(outcomes.checkpoint(eager=True), outcomes_path, "batch_id")
+        outcomes = outcomes.checkpoint(eager=True)
+        overwrite_partitions(outcomes, outcomes_path, "batch_id")
+        top = outcomes.agg(
+            F.coalesce(F.max("order_id"), order_ids.agg(F.max("order_id")).scalar()).alias("max_order_id"),
+            F.coalesce(F.max("item_id"), item_ids.agg(F.max("item_id")).scalar()).alias("max_item_id"),
+        ).withColumn("batch_id", F.lit(batch_id))
+        overwrite_partitions(top.checkpoint(eager=True), issued_path, "batch_id")
 
     return handle
 
@@ -48,9 +64,8 @@ def intake_handler(m: SalesModel, outcomes_path: str):
 def run_order_intake(m: SalesModel, requests_folder: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Run the intake stream over the request files present now; return all outcomes so far."""
     stream = stream_table(m.spark, requests_folder, "order_requests", schemas.ORDER_REQUESTS, files_per_batch)
-    outcomes_path = os.path.join(out_dir, "outcomes")
-    run_until_caught_up(stream, intake_handler(m, outcomes_path), os.path.join(out_dir, "_checkpoint"))
-    stored = read_or_none(m.spark, outcomes_path)
+    run_until_caught_up(stream, intake_handler(m, out_dir), os.path.join(out_dir, "_checkpoint"))
+    stored = read_or_none(m.spark, os.path.join(out_dir, "outcomes"))
     if stored is None:
         return create_orders(m, m.requests.limit(0))
     return stored.select(*OUTCOME_COLUMNS)
