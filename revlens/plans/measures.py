@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import as_measure, div0, line_cost, measure_revenue, pct0
-from revlens.operators.aggregates import attach_totals
+from revlens.operators.aggregates import attach_totals, computed_once
 from revlens.operators.joins import lookup
 from revlens.operators.ranking import rank_by
 from revlens.plans.fact import is_delivered
@@ -61,14 +61,20 @@ def _apply(df: DataFrame, filters: Filters | None) -> DataFrame:
     return df
 
 
+def measure_rows(m: SalesModel) -> DataFrame:
+    """Lines whose order exists, with measure revenue and cost and the order's attributes."""
+    return _with_orders(m, measure_lines(m), _order_attrs(m))
+
+
 def profitability_measures(m: SalesModel, by: Sequence[str] = ("year", "month"),
-                           filters: Filters | None = None) -> DataFrame:
+                           filters: Filters | None = None, rows: DataFrame | None = None) -> DataFrame:
     """Total revenue, cost, gross profit, margin and Delivered revenue and profit per group.
 
     Lines count when their order exists; the Delivered measures replace any
-    status filter with status = 'Delivered'.
+    status filter with status = 'Delivered'. ``rows`` may pass in
+    ``measure_rows(m)`` computed once for several measures.
     """
-    rows = _with_orders(m, measure_lines(m), _order_attrs(m))
+    rows = rows if rows is not None else measure_rows(m)
     status_free = {k: v for k, v in (filters or {}).items() if k != "status"}
     base = _apply(rows, filters)
     dlv = _apply(rows, status_free).where(is_delivered())
@@ -88,8 +94,11 @@ def profitability_measures(m: SalesModel, by: Sequence[str] = ("year", "month"),
 
 
 def order_measures(m: SalesModel, by: Sequence[str] = ("year", "month"),
-                   filters: Filters | None = None) -> DataFrame:
-    """Orders, average order value, cancellation and return rates per group of order headers."""
+                   filters: Filters | None = None, rows: DataFrame | None = None) -> DataFrame:
+    """Orders, average order value, cancellation and return rates per group of order headers.
+
+    ``rows`` may pass in ``measure_rows(m)`` computed once for several measures.
+    """
     keys = list(by)
     heads = _apply(_order_attrs(m), filters)
     h = heads.groupBy(*keys).agg(
@@ -98,7 +107,8 @@ def order_measures(m: SalesModel, by: Sequence[str] = ("year", "month"),
         F.count_if(F.col("status") == "Cancelled").alias("cancelled"),
         F.count_if(F.col("status") == "Returned").alias("returned"),
     )
-    lines = _with_orders(m, measure_lines(m).select("order_id", "revenue"), heads)
+    lines = _apply(rows, filters) if rows is not None else _with_orders(
+        m, measure_lines(m).select("order_id", "revenue"), heads)
     r = lines.groupBy(*keys).agg(F.sum("revenue").alias("rev"))
     out = h.join(r, keys, "left") if keys else attach_totals(h, r)
     result = out.select(
@@ -272,8 +282,12 @@ def dashboard_measures(m: SalesModel, by: Sequence[str] = ("year", "month"),
     (``product_revenue_rank``, ``rep_revenue_rank``).
     """
     keys = list(by)
-    prof = profitability_measures(m, keys, filters)
-    orders = order_measures(m, keys, filters)
+    return computed_once(measure_rows(m), lambda rows: _dashboard(m, keys, filters, rows))
+
+
+def _dashboard(m: SalesModel, keys: list[str], filters: Filters | None, rows: DataFrame) -> DataFrame:
+    prof = profitability_measures(m, keys, filters, rows)
+    orders = order_measures(m, keys, filters, rows)
     out = prof.join(orders, keys, "full") if keys else attach_totals(prof, orders)
 
     regions = m.regions.select("region_id", "region_name")
