@@ -1,6 +1,6 @@
 """Column-level building blocks: line arithmetic, exact rounding and calendar parts."""
 
-from revlens.functions.dates import calendar_parts, month_abbrev, month_abbrev_of_number, period_label
+from revlens.functions.dates import calendar_parts, month_abbrev, period_label
 from revlens.functions.money import (
     as_measure,
     div0,
@@ -22,7 +22,6 @@ __all__ = [
     "line_revenue",
     "measure_revenue",
     "month_abbrev",
-    "month_abbrev_of_number",
     "pct",
     "pct0",
     "period_label",

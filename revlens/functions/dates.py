@@ -20,11 +20,6 @@ def period_label(d: Column | str) -> Column:
     return F.date_format(_col(d), "MMM yyyy")
 
 
-def month_abbrev_of_number(month: Column | str) -> Column:
-    """English three-letter name of a month number 1..12."""
-    return F.date_format(F.make_date(F.lit(2000), _col(month), F.lit(1)), "MMM")
-
-
 def calendar_parts(d: Column | str) -> dict[str, Column]:
     """year, month, month_name and quarter of a date, in the fact's column order."""
     d = _col(d)

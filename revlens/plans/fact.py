@@ -22,13 +22,6 @@ from revlens.sources.schemas import AMOUNT
 
 DELIVERED = "Delivered"
 
-FACT_COLUMNS = [
-    "item_id", "order_id", "order_date", "year", "month", "month_name", "quarter", "status",
-    "customer_id", "customer_name", "segment", "city", "region_name", "rep_id", "rep_name",
-    "product_id", "product_name", "category", "sub_category", "quantity", "unit_price",
-    "discount", "unit_cost", "revenue", "cost", "profit", "margin_pct",
-]
-
 DETAIL_COLUMNS = [
     "order_id", "order_date", "year", "month_name", "quarter", "status", "customer_name",
     "segment", "city", "region_name", "rep_name", "product_name", "category", "quantity",
@@ -81,11 +74,6 @@ def sales_fact(m: SalesModel) -> DataFrame:
     )
 
 
-def delivered_fact(m: SalesModel) -> DataFrame:
-    """Fact rows of Delivered orders; the filter reaches the order scan."""
-    return sales_fact(m).where(is_delivered())
-
-
 def product_list_margin(m: SalesModel) -> DataFrame:
     """Every product with its list margin, (price - cost) / price as a percentage to 1 place."""
     p = m.products

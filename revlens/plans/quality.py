@@ -2,8 +2,8 @@
 
 The source schema declared keys, references, required columns, enumerations
 and length limits that the raw extracts do not enforce. ``check_constraints``
-counts the rows that break each rule with one aggregate pass per table plus one
-anti-join per reference, so its cost is a few scans, never a pairwise check.
+counts the rows that break each rule with one scan and one key aggregation per
+table, so its cost is a few scans and shuffles, never a pairwise check.
 """
 
 from __future__ import annotations
@@ -78,31 +78,40 @@ def _row_rules(table: str) -> list[tuple[str, Column]]:
     return rules
 
 
-def _rule_rows(table: str, counts: DataFrame, rules: list[str]) -> DataFrame:
-    return counts.unpivot([], rules, "rule", "violations").select(
+def _table_checks(m: SalesModel, table: str) -> DataFrame:
+    """All rules of one table from a single scan: (table_name, rule, violations).
+
+    Each referenced parent's distinct keys are left-joined to flag orphans
+    (broadcast under the row bound), then one group-by on the table's first
+    column counts duplicate keys and, in the same pass, rows breaking each
+    row rule or reference. The second aggregate runs over one row per key.
+    """
+    pk = PRIMARY_KEYS[table]
+    rows = m.table(table)
+    rules = _row_rules(table)
+    for child, col, parent, key in FOREIGN_KEYS:
+        if child != table:
+            continue
+        flag = f"_has_{col}"
+        keys = m.table(parent).select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct()
+        keys = maybe_broadcast(m.spark, keys.withColumn(flag, F.lit(True)), m.row_count(parent))
+        rows = rows.join(keys, col, "left")
+        rules.append((f"foreign_key:{col}", F.col(col).isNotNull() & F.col(flag).isNull()))
+    names = [name for name, _ in rules]
+    per_key = rows.groupBy(pk).agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(pred).alias(n) for n, pred in rules])
+    totals = per_key.agg(
+        F.coalesce(F.sum(F.when(F.col(pk).isNotNull() & (F.col("_n") > 1), F.col("_n"))), F.lit(0))
+        .alias("primary_key"),
+        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names],
+    )
+    return totals.unpivot([], ["primary_key", *names], "rule", "violations").select(
         F.lit(table).alias("table_name"), "rule", F.col("violations").cast("long")
     )
 
 
 def check_constraints(m: SalesModel) -> DataFrame:
     """One row per (table_name, rule) with the number of rows breaking it, zeros included."""
-    parts = []
-    for table, pk in PRIMARY_KEYS.items():
-        df = m.table(table)
-        rules = _row_rules(table)
-        counts = df.agg(*[F.count_if(pred).alias(name) for name, pred in rules])
-        parts.append(_rule_rows(table, counts, [name for name, _ in rules]))
-        dup = (
-            df.where(F.col(pk).isNotNull()).groupBy(pk).agg(F.count(F.lit(1)).alias("n"))
-            .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("primary_key"))
-        )
-        parts.append(_rule_rows(table, dup, ["primary_key"]))
-    for child, col, parent, key in FOREIGN_KEYS:
-        keys = m.table(parent).select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct()
-        keys = maybe_broadcast(m.spark, keys, m.row_count(parent))
-        orphans = m.table(child).where(F.col(col).isNotNull()).join(keys, col, "left_anti")
-        parts.append(_rule_rows(child, orphans.agg(F.count(F.lit(1)).alias(f"foreign_key:{col}")),
-                                [f"foreign_key:{col}"]))
+    parts = [_table_checks(m, table) for table in PRIMARY_KEYS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -19,9 +19,6 @@ from revlens.plans.views import monthly_kpi
 from revlens.session import output_root
 from revlens.sources.model import SalesModel
 
-ORDER_COLUMNS = ["order_id", "customer_id", "rep_id", "order_date", "ship_date", "status"]
-
-
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Winning change per order: (order_id, status, ship_date, changed_at, change_id).
 

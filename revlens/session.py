@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -71,8 +70,3 @@ def output_root(spark: SparkSession, job: str, source: str = "") -> str:
     base = spark.conf.get("revlens.output.dir", None) or os.path.join(shared_dir(spark), "revlens")
     tag = hashlib.sha1(source.encode()).hexdigest()[:10] if source else "default"
     return os.path.join(base, job, tag)
-
-
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder name under the shared folder (created on first write)."""
-    return os.path.join(shared_dir(spark), "revlens-work", f"{purpose}-{uuid.uuid4().hex[:12]}")

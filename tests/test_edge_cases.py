@@ -276,3 +276,15 @@ def test_repeated_lines_count_once(spark):
     assert fact.sales_fact(m).count() == 1
     assert _one(core.revenue_overview(m)).total_revenue == D("30.0000")
     assert Decimal(_one(measures.profitability_measures(m)).total_revenue) == D("30")
+
+
+def test_explicit_calendar_span(spark):
+    t = base_tables()
+    t["sales_orders"] = [{"order_id": 1, "customer_id": 1, "rep_id": 100, "order_date": day("2024-02-10"),
+                          "status": "Delivered"}]
+    t["order_items"] = [{"item_id": 1, "order_id": 1, "product_id": 11, "quantity": 1, "unit_price": D("5"),
+                         "discount": D("0")}]
+    days = fact.calendar_between(spark, "2024-01-01", "2024-03-31")
+    rows = {r.date.isoformat(): r for r in time_intelligence.revenue_to_date(build_model(spark, **t), days).collect()}
+    assert len(rows) == 91
+    assert rows["2024-02-09"].revenue_mtd == D("0") and rows["2024-03-31"].revenue_ytd == D("5")
