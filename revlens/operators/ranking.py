@@ -10,8 +10,10 @@ every row into one task. These helpers compute the same numbers in parallel:
 3. Per-bucket row counts (one row per bucket, a bounded table) give each bucket
    the number of rows sorted before it; that offset is broadcast back.
 
-For amounts the bucket is a fine logarithmic scale (256 buckets per doubling);
-for unique ids it is a fixed-width id range, which caps rows per bucket.
+For amounts the bucket is a fine logarithmic scale (256 buckets per doubling,
+so a few tens of thousands of buckets at most); for ids it is the position
+among approximate quantiles of the ids themselves, at most ``buckets`` of them.
+Either way the per-bucket table that is broadcast back has a fixed bound.
 """
 
 from __future__ import annotations
@@ -34,9 +36,25 @@ def magnitude_bucket(x: Column, per_doubling: int = 256) -> Column:
     return (F.signum(xd) * F.floor(F.log2(F.abs(xd) + F.lit(1.0)) * F.lit(per_doubling))).cast("long")
 
 
-def id_range_bucket(x: Column, width: int = 1 << 16) -> Column:
-    """Order-preserving bucket of an integer id: ranges of ``width`` ids."""
-    return F.floor(x / F.lit(width)).cast("long")
+def quantile_bucket(df: DataFrame, column: str, buckets: int = 1024) -> Callable[[Column], Column]:
+    """Order-preserving buckets between approximate quantiles of ``df[column]``.
+
+    The boundaries are computed once with a fixed-size quantile sketch (at most
+    ``buckets - 1`` numbers reach the driver) and then used as a literal, so a
+    value's bucket is a pure function of the value and there are at most
+    ``buckets`` buckets, however the values are spread.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    row = df.agg(F.percentile_approx(F.col(column).cast("double"), probs, 10_000).alias("b")).first()
+    bounds = sorted(set(row["b"] or [])) if row is not None else []
+
+    def bucket(x: Column) -> Column:
+        if not bounds:
+            return F.lit(0).cast("long")
+        xd = x.cast("double")
+        return F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b < xd)).cast("long")
+
+    return bucket
 
 
 def _offsets(counts: DataFrame, descending: bool) -> DataFrame:

@@ -172,12 +172,11 @@ def region_vs_target(m: SalesModel) -> DataFrame:
 
     Every line pairs with every target row of its region and month (or with
     none), and both sums run over those pairs: a month's target is counted once
-    per line and a line once per target row. This reproduces the source
-    report's overcount; ``region_vs_target_month_grain`` counts each target once.
+    per line and a line once per target row, so targets are overcounted;
+    ``region_vs_target_month_grain`` counts each target once.
     """
-    months = _region_months(m).join(
-        F.broadcast(_target_months(m)), ["region_id", "year", "month"], "left"
-    )
+    months = lookup(_region_months(m), _target_months(m), ["region_id", "year", "month"], "left",
+                    dim_rows=m.row_count("monthly_targets"))
     pairs = F.greatest(F.coalesce(F.col("n_targets"), F.lit(0)), F.lit(1))
     per = months.groupBy("region_id", "region_name").agg(
         F.sum(F.col("rev") * pairs).alias("rev"),
@@ -193,9 +192,8 @@ def region_vs_target(m: SalesModel) -> DataFrame:
 
 def region_vs_target_month_grain(m: SalesModel) -> DataFrame:
     """Delivered revenue per region against the targets of months with sales, each row once."""
-    months = _region_months(m).join(
-        F.broadcast(_target_months(m)), ["region_id", "year", "month"], "left"
-    )
+    months = lookup(_region_months(m), _target_months(m), ["region_id", "year", "month"], "left",
+                    dim_rows=m.row_count("monthly_targets"))
     per = months.groupBy("region_id", "region_name").agg(
         F.sum("rev").alias("rev"), F.sum("target").alias("target")
     )

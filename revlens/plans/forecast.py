@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions import pct, round_amount
+from revlens.operators.joins import lookup
 from revlens.plans.core import _region_months
 from revlens.sources.model import SalesModel
 
@@ -35,7 +36,7 @@ def monthly_revenue_forecast(m: SalesModel, horizon: int = DEFAULT_HORIZON) -> D
         (F.pmod(idx, F.lit(12)) + 1).cast("int").alias("month"), "step", "history_months",
         F.greatest(line, F.lit(0.0)).cast("decimal(38,2)").alias("forecast_revenue"))
     targets = m.targets.groupBy("region_id", "year", "month").agg(F.sum("target_revenue").alias("target_revenue"))
-    out = fc.join(F.broadcast(targets), ["region_id", "year", "month"], "left")
+    out = lookup(fc, targets, ["region_id", "year", "month"], "left", dim_rows=m.row_count("monthly_targets"))
     return out.select(
         "region_id", "region_name", "year", "month", "step", "history_months",
         round_amount("forecast_revenue").alias("forecast_revenue"),

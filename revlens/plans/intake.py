@@ -1,9 +1,9 @@
 """Order intake: bulk appends with defaults, and order creation from requests.
 
 New ids continue after the current maximum in a caller-chosen order (ascending
-request id). Positions come from ``position_by`` over id ranges, so numbering a
-batch never funnels it through one task, and the result does not depend on how
-the batch happens to be partitioned.
+request id). Positions come from ``position_by`` over quantile buckets of the
+ids, so numbering a batch never funnels it through one task, and the result
+does not depend on how the batch happens to be partitioned.
 
 Requests are validated before anything is created: a request yields both a
 header and a line, or one reject with a reason. Outcomes are written as one
@@ -18,15 +18,15 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from revlens.operators.aggregates import attach_totals
 from revlens.operators.joins import maybe_broadcast
-from revlens.operators.ranking import id_range_bucket, position_by
+from revlens.operators.ranking import position_by, quantile_bucket
 from revlens.session import output_root
 from revlens.sources import schemas
 from revlens.sources.model import SalesModel
+from revlens.sources.files import read_or_none
 
 PENDING = "Pending"
 
@@ -46,7 +46,7 @@ OUTCOME_COLUMNS = [
 def number_after(df: DataFrame, order_key: str, base: DataFrame, base_col: str, out: str) -> DataFrame:
     """Add ``out`` = max(``base_col`` of ``base``, or 0) + 1-based position of ``order_key`` ascending."""
     start = base.agg(F.coalesce(F.max(base_col), F.lit(0)).alias("_base"))
-    ranked = position_by(df, order_key, out="_pos", descending=False, bucket=id_range_bucket)
+    ranked = position_by(df, order_key, out="_pos", descending=False, bucket=quantile_bucket(df, order_key))
     return attach_totals(ranked, start).withColumn(out, (F.col("_base") + F.col("_pos")).cast("long")).drop(
         "_base", "_pos")
 
@@ -113,7 +113,8 @@ def create_orders(m: SalesModel, requests: DataFrame, order_ids_from: DataFrame
     rejected = checked.where(F.col("reject_reason").isNotNull())
     orders_base = order_ids_from if order_ids_from is not None else m.orders
     items_base = item_ids_from if item_ids_from is not None else m.items
-    ranked = position_by(accepted, "request_id", out="_pos", descending=False, bucket=id_range_bucket)
+    ranked = position_by(accepted, "request_id", out="_pos", descending=False,
+                         bucket=quantile_bucket(accepted, "request_id"))
     ranked = attach_totals(ranked, orders_base.agg(F.coalesce(F.max("order_id"), F.lit(0)).alias("_orders")))
     ranked = attach_totals(ranked, items_base.agg(F.coalesce(F.max("item_id"), F.lit(0)).alias("_items")))
     created = ranked.select(
@@ -168,10 +169,7 @@ def apply_requests(m: SalesModel, requests: DataFrame, out_dir: str, batch_id: s
 
 def _read_outcomes(spark: SparkSession, path: str) -> DataFrame | None:
     """The outcome table written by earlier batches, or None before the first batch."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return read_or_none(spark, path)
 
 
 def create_orders_from_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -292,7 +292,7 @@ def _dashboard(m: SalesModel, keys: list[str], filters: Filters | None, rows: Da
 
     regions = m.regions.select("region_id", "region_name")
     target_keys = [k for k in keys if k in ("year", "month", "region_name")]
-    targets = _apply(m.targets.join(F.broadcast(regions), "region_id", "left"),
+    targets = _apply(lookup(m.targets, regions, "region_id", "left", dim_rows=m.row_count("sales_regions")),
                      {k: v for k, v in (filters or {}).items() if k in ("year", "month", "region_name")})
     tgt = targets.groupBy(*target_keys).agg(F.sum("target_revenue").alias("_target"))
     out = out.join(tgt, target_keys, "left") if target_keys else attach_totals(out, tgt)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from revlens.plans.fact import sales_fact
 from revlens.plans.views import monthly_kpi
 from revlens.session import output_root
 from revlens.sources.model import SalesModel
+from revlens.sources.files import read_or_none
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Winning change per order: (order_id, status, ship_date, changed_at, change_id).
@@ -84,15 +84,12 @@ def refresh_monthly_kpi(m: SalesModel, updated_orders: DataFrame, kpi_dir: str)
     overwrite just those partitions; other months' files are not touched.
     """
     spark = m.spark
-    try:
-        spark.read.parquet(kpi_dir).limit(0).collect()
-        stored = True
-    except AnalysisException:
-        stored = False
+    stored = read_or_none(spark, kpi_dir) is not None
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     if not stored:
         monthly_kpi(sales_fact(m)).write.mode("overwrite").partitionBy("year", "month").parquet(kpi_dir)
     months = affected_months(m.orders, updated_orders)
+    # One row per calendar month with a change: at most 12 per year of orders.
     orders_in_months = updated_orders.join(
         F.broadcast(months), (F.year("order_date") == months["year"]) & (F.month("order_date") == months["month"]),
         "left_semi")

@@ -9,6 +9,9 @@ breaks survive; each written part file is then one read task.
 
 from __future__ import annotations
 
+import os
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,3 +62,13 @@ def read_dataset(spark: SparkSession, path: str, schema: T.StructType, fmt: str
 def read_fact_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV copy of the flat sales fact with the fact's declared types."""
     return read_dataset(spark, path, SALES_FACT, "csv")
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored Parquet table, or None before its first write."""
+    if ("://" not in path or path.startswith("file:")) and not os.path.exists(path.removeprefix("file:")):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None

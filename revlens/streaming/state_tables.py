@@ -14,12 +14,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.session import shared_dir
+from revlens.sources.files import read_or_none
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -40,14 +40,6 @@ def stream_table(spark: SparkSession, folder: str, table: str, schema: T.StructT
     return reader.parquet(path)
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """A stored table, or None before its first write."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def merge_partitions(rows: DataFrame, path: str, partition_col: str, merge: Merge) -> DataFrame:
     """Merge ``rows`` into the partitions of the table at ``path`` that they touch.
 
