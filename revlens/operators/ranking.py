@@ -22,6 +22,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _BUCKET = "_rank_bucket"
 _LOCAL = "_rank_local"
@@ -94,14 +95,32 @@ def rank_by(df: DataFrame, key: str, out: str = "rank", descending: bool = True,
     )
 
 
+def _order_surrogate(c: Column, dtype: T.DataType) -> Column:
+    """A number whose order follows ``c``'s order; null stays null.
+
+    Strings map to their first 7 UTF-8 bytes read as a right-padded 56-bit
+    number, which keeps Spark's byte-wise string order (ties only among
+    strings sharing those bytes).
+    """
+    if isinstance(dtype, T.StringType):
+        head = F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, 7)), 14, "0")
+        return F.when(c.isNotNull(), F.conv(head, 16, 10).cast("long"))
+    return c.cast("double")
+
+
 def position_by(df: DataFrame, key: str, ties: Sequence[str] = (), out: str = "rank",
                 descending: bool = True,
                 bucket: Callable[[Column], Column] = magnitude_bucket) -> DataFrame:
     """Add ``out`` = 1, 2, 3... in (``key``, then ``ties`` ascending) order (SQL ``row_number()``).
 
     ``key`` nulls sort last; ``ties`` should make the order total so that
-    positions are deterministic.
+    positions are deterministic. With ``ties``, a key value shared by a large
+    share of the rows is split too: the rows before a key group come from
+    ``rank_by`` (which collapses equal keys), and positions inside the group
+    are numbered over quantile buckets of the first tie column.
     """
+    if ties:
+        return _position_with_ties(df, key, list(ties), out, descending)
     tagged = df.withColumn(_BUCKET, bucket(F.col(key)))
     w = Window.partitionBy(_BUCKET).orderBy(
         _key_order(F.col(key), descending), *[F.col(t).asc_nulls_last() for t in ties]
@@ -114,3 +133,28 @@ def position_by(df: DataFrame, key: str, ties: Sequence[str] = (), out: str = "r
         .withColumn(out, (F.col(_OFFSET) + F.col(_LOCAL)).cast("int"))
         .drop(_BUCKET, _LOCAL, _OFFSET, "_rank_b2")
     )
+
+
+def _position_with_ties(df: DataFrame, key: str, ties: list[str], out: str, descending: bool) -> DataFrame:
+    first = ties[0]
+    ranked = rank_by(df, key, out="_rank_before", descending=descending)
+    surrogate = _order_surrogate(F.col(first), df.schema[first].dataType)
+    tagged = ranked.withColumn("_rank_tie", surrogate)
+    tie_bucket = quantile_bucket(tagged, "_rank_tie")
+    # Null tie values sort last: they get a bucket after every other one.
+    tagged = tagged.withColumn(_BUCKET, F.when(F.col("_rank_tie").isNull(), F.lit(1 << 20).cast("long"))
+                               .otherwise(tie_bucket(F.col("_rank_tie"))))
+    w = Window.partitionBy(key, _BUCKET).orderBy(*[F.col(t).asc_nulls_last() for t in ties])
+    tagged = tagged.withColumn(_LOCAL, F.row_number().over(w))
+    counts = tagged.groupBy(key, _BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
+    earlier = Window.partitionBy(key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col(key).alias("_rank_k2"), F.col(_BUCKET).alias("_rank_b2"),
+        F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)).alias(_OFFSET),
+    )
+    joined = tagged.join(
+        offsets, tagged[key].eqNullSafe(offsets["_rank_k2"]) & (tagged[_BUCKET] == offsets["_rank_b2"])
+    )
+    return joined.withColumn(
+        out, (F.col("_rank_before") - F.lit(1) + F.col(_OFFSET) + F.col(_LOCAL)).cast("int")
+    ).drop("_rank_before", "_rank_tie", _BUCKET, _LOCAL, _OFFSET, "_rank_k2", "_rank_b2")

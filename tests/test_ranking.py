@@ -51,3 +51,17 @@ def test_ascending_positions_over_quantile_buckets(spark):
                       bucket=quantile_bucket(df, "request_id", buckets=16)).collect()
     want = {v: i + 1 for i, v in enumerate(sorted(ids))}
     assert {r.request_id: r.pos for r in got} == want
+
+
+def test_position_splits_a_key_shared_by_most_rows(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(600):
+        v = 0.0 if i % 5 < 3 else float(rng.choice([1.5, 2.5, 7.0]))
+        prefix = rng.choice(["", "a", "ab", "b", "zz", "é", "光速光速光速光速", "a\u00ff"])
+        name = None if i % 97 == 0 else f"{prefix}{rng.randint(0, 999) if i % 7 else ''}"
+        rows.append((i, v, name))
+    df = spark.createDataFrame(rows, "id long, v double, name string")
+    got = {r.id: r["rank"] for r in position_by(df, "v", ties=["name", "id"]).collect()}
+    ordered = sorted(rows, key=lambda r: (-r[1], r[2] is None, (r[2] or "").encode(), r[0]))
+    assert got == {r[0]: i + 1 for i, r in enumerate(ordered)}
