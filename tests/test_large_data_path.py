@@ -8,7 +8,18 @@ from __future__ import annotations
 
 import pytest
 
-from revlens.plans import core, fact, intake, quality, reference_sql, views
+from revlens.plans import (
+    core,
+    fact,
+    intake,
+    measures,
+    quality,
+    reference_sql,
+    reports,
+    status,
+    time_intelligence,
+    views,
+)
 from revlens.sources.model import SalesModel
 from tests.compare import assert_same_rows
 
@@ -20,6 +31,15 @@ QUERIES = {
     "monthly_kpi": lambda m: views.monthly_kpi(fact.sales_fact(m)),
     "check_constraints": quality.check_constraints,
     "create_orders_from_requests": lambda m: intake.create_orders(m, m.requests),
+    "customer_lifetime_value": core.customer_lifetime_value,
+    "segment_analysis": core.segment_analysis,
+    "quarantine_order_items": quality.quarantine_order_items,
+    "apply_order_status_changes": lambda m: status.apply_status_changes(m.orders, m.status_changes),
+    "product_revenue_rank": measures.product_revenue_rank,
+    "customer_measures": measures.customer_measures,
+    "margin_band": measures.margin_band,
+    "mom_growth": time_intelligence.mom_growth,
+    "rep_medals": lambda m: reports.rep_medals(fact.sales_fact(m)),
 }
 
 
