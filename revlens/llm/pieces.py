@@ -27,12 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import read
-from revlens.llm.text import Lookup, Numbered, blocks, gather, lists
+from revlens.llm.text import Lookup, WordIds, blocks, gather, lists
 
 MODEL_FILE = "piece_bpe_32k.model"
 _SPACE = "▁"
 _WORD = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+")
-_WORDS_HELD = 500_000
 _NONE = np.iinfo(np.int64).max
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 
@@ -157,36 +156,6 @@ class PieceModel:
         return out, np.repeat(owner, sizes)
 
 
-class _Known:
-    """Words encoded so far in this task and their ids; forgotten when there are too many."""
-
-    def __init__(self, model: PieceModel) -> None:
-        self.model = model
-        self.clear()
-
-    def clear(self) -> None:
-        self.numbers = Numbered({"": 0})  # no text contains it: stands for the end of a text
-        self.ids, self.lengths = np.array([self.model.end]), np.ones(1, np.int64)
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the texts, the end id after each, and the number of ids of each text."""
-        if len(self.numbers) > _WORDS_HELD:
-            self.clear()
-        known, found, counts = len(self.numbers), [], []
-        for text in texts:
-            words = _words(text)
-            words.append("")
-            found.append(self.numbers.of(words))
-            counts.append(len(words))
-        if len(self.numbers) > known:
-            ids, lengths = self.model.encode_words(self.numbers.since(known))
-            self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
-        at = np.concatenate(found)
-        sizes = self.lengths[at]
-        starts = (np.cumsum(self.lengths) - self.lengths)[at]
-        return self.ids[gather(starts, sizes)], np.add.reduceat(sizes, np.cumsum([0, *counts[:-1]]))
-
-
 def _words(text: str | None) -> list[str]:
     if not text:
         return []
@@ -203,7 +172,8 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Known(PieceModel(model_path))
+        model = PieceModel(model_path)
+        known = WordIds(model.encode_words, _words, model.end)
         for batch in batches:
             docs_, texts = batch.columns
             for start, stop in blocks(texts):

@@ -11,7 +11,7 @@ longest single text, not the number of rows in a batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -172,3 +172,42 @@ class Lookup:
             at = np.minimum(np.searchsorted(self._more, keys[more]), len(self._more) - 1)
             found[more] = np.where(self._more[at] == keys[more], self._more_values[at], self._missing)
         return found
+
+
+class WordIds:
+    """Encodes texts word by word, and each different word once.
+
+    ``encode`` gives the ids of a list of words, one after the other, and the
+    number of ids of each. ``words`` cuts a text into parts that are encoded
+    alike wherever they stand. Words met before are remembered within a task
+    and forgotten when there are more than ``held``.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
+                 words: Callable[[str | None], list[str]], end: int, held: int = 1_500_000) -> None:
+        self._encode, self._words, self._end, self._held = encode, words, end, held
+        self._forget()
+
+    def _forget(self) -> None:
+        self._numbers = Numbered({"": 0})  # no text contains it: stands for the end of a text
+        self._ids, self._lengths = np.array([self._end], np.int32), np.ones(1, np.int32)
+        self._starts = np.zeros(1, np.int64)
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts, the end id after each, and the number of ids of each text."""
+        if len(self._numbers) > self._held:
+            self._forget()
+        known, found, counts = len(self._numbers), [], []
+        for text in texts:
+            words = self._words(text)
+            words.append("")
+            found.append(self._numbers.of(words))
+            counts.append(len(words))
+        if len(self._numbers) > known:
+            ids, lengths = self._encode(self._numbers.since(known))
+            self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
+            self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
+            self._lengths = np.concatenate([self._lengths, lengths.astype(np.int32)])
+        at = np.concatenate(found)
+        sizes = self._lengths[at].astype(np.int64)
+        return self._ids[gather(self._starts[at], sizes)], np.add.reduceat(sizes, np.cumsum([0, *counts[:-1]]))
