@@ -33,6 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -188,41 +189,42 @@ def _cut(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in blocks(batch.column(1)):
-                yield cut(batch.slice(start, stop - start))
-
-    def cut(part: pa.RecordBatch) -> pa.RecordBatch:
-        words, found = split_words(part.column(1)), part.column(2)
-        sizes = np.where(found.is_valid().to_numpy(zero_copy_only=False), np.diff(found.offsets.to_numpy()), 0)
-        owner = np.repeat(np.arange(len(part)), sizes)
-        place, runs = (found.flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
-        first = words.first[owner] + place
-        n = len(words.starts)
-        depth = np.bincount(first, minlength=n + 1) - np.bincount(first + runs + length - 1, minlength=n + 1)
-        gone = np.cumsum(depth)[:n] > 0
-        docs = np.repeat(np.arange(len(part)), words.counts)
-        n_gone = np.bincount(docs[gone], minlength=len(part))
-        edge = np.append(True, docs[1:] != docs[:-1])[:n]
-        begins = np.flatnonzero(gone & (edge | ~np.append(False, gone[:-1])[:n]))
-        closes = np.flatnonzero(gone & (np.append(edge[1:], True)[:n] | ~np.append(gone[1:], False)[:n])) + 1
-        repeats = pa.StructArray.from_arrays(
-            [pa.array((begins - words.first[docs[begins]]).astype(np.int32)), pa.array((closes - begins).astype(np.int32))],
-            ["start", "words"])
-        per_doc = np.bincount(docs[begins], minlength=len(part))
-        kept = np.flatnonzero(~gone)
-        last = np.append(docs[kept][1:] != docs[kept][:-1], True)[:len(kept)]
-        size = (words.ends - words.starts)[kept] + ~last  # and a space, but for the last word of a text
-        out = np.append(words.data, np.uint8(32))[gather(words.starts[kept], size)]
-        out[(np.cumsum(size) - 1)[~last]] = 32
-        ends = np.concatenate([[0], np.cumsum(np.bincount(docs[kept], weights=size, minlength=len(part)))]).astype(np.int64)
-        text = pa.LargeStringArray.from_buffers(len(part), pa.py_buffer(ends), pa.py_buffer(out.tobytes())).cast(pa.string())
-        return pa.RecordBatch.from_arrays(
-            [part.column(0), pa.array(words.counts), pa.array(n_gone),
-             pa.ListArray.from_arrays(np.append(0, np.cumsum(per_doc)).astype(np.int32), repeats), text],
-            ["doc_id", "n_words", "n_removed", "repeats", "text"])
+                yield _cut_block(batch.slice(start, stop - start), length)
 
     return run
 
 
+def _cut_block(part: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    words, found = split_words(part.column(1)), part.column(2)
+    sizes = np.where(found.is_valid().to_numpy(zero_copy_only=False), np.diff(found.offsets.to_numpy()), 0)
+    owner = np.repeat(np.arange(len(part)), sizes)
+    place, runs = (found.flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
+    first = words.first[owner] + place
+    n = len(words.starts)
+    depth = np.bincount(first, minlength=n + 1) - np.bincount(first + runs + length - 1, minlength=n + 1)
+    gone = np.cumsum(depth)[:n] > 0
+    docs = np.repeat(np.arange(len(part)), words.counts)
+    n_gone = np.bincount(docs[gone], minlength=len(part))
+    edge = np.append(True, docs[1:] != docs[:-1])[:n]
+    begins = np.flatnonzero(gone & (edge | ~np.append(False, gone[:-1])[:n]))
+    closes = np.flatnonzero(gone & (np.append(edge[1:], True)[:n] | ~np.append(gone[1:], False)[:n])) + 1
+    repeats = pa.StructArray.from_arrays(
+        [pa.array((begins - words.first[docs[begins]]).astype(np.int32)), pa.array((closes - begins).astype(np.int32))],
+        ["start", "words"])
+    per_doc = np.bincount(docs[begins], minlength=len(part))
+    kept = np.flatnonzero(~gone)
+    last = np.append(docs[kept][1:] != docs[kept][:-1], True)[:len(kept)]
+    size = (words.ends - words.starts)[kept] + ~last  # and a space, but for the last word of a text
+    out = np.append(words.data, np.uint8(32))[gather(words.starts[kept], size)]
+    out[(np.cumsum(size) - 1)[~last]] = 32
+    ends = np.concatenate([[0], np.cumsum(np.bincount(docs[kept], weights=size, minlength=len(part)))]).astype(np.int64)
+    text = pa.LargeStringArray.from_buffers(len(part), pa.py_buffer(ends), pa.py_buffer(out.tobytes())).cast(pa.string())
+    return pa.RecordBatch.from_arrays(
+        [part.column(0), pa.array(words.counts), pa.array(n_gone),
+         pa.ListArray.from_arrays(np.append(0, np.cumsum(per_doc)).astype(np.int32), repeats), text],
+        ["doc_id", "n_words", "n_removed", "repeats", "text"])
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, n_words, n_removed, repeats, text) per row of ``docs``; needs ``doc_id`` and ``text``.
 
@@ -238,6 +240,34 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         _cut(length), "doc_id long, n_words long, n_removed long, repeats array<struct<start:int,words:int>>, text string")
 
 
+def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with repeated passages cut from ``text``, and documents left out of which nothing remains.
+
+    Texts without repeats stay as they are, white space included. ``n_chars``
+    follows the text where the column exists; other columns are unchanged.
+    """
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    found = _by_document(repeated_runs(docs, length))
+    joined = docs.join(found, docs["doc_id"] == found["found_id"], "left")
+    names = docs.columns
+    id_at, text_at = names.index("doc_id"), names.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in blocks(batch.column(text_at)):
+                part = batch.slice(start, stop - start)
+                cut = _cut_block(part.select([id_at, text_at, part.num_columns - 1]), length)
+                gone, words = cut.column(2).to_numpy(), cut.column(1).to_numpy()
+                columns = part.columns[:-1]
+                columns[text_at] = pc.if_else(pa.array(gone > 0), cut.column(4), part.column(text_at))
+                yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array((gone < words) | (words == 0)))
+
+    cut = joined.select(*(docs[c] for c in docs.columns), "found").mapInArrow(run, docs.schema)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut
+
+
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in repeats, and the SHA-256 of the text without them."""
     return remove_repeats(read(spark, folder, "documents")).select(
