@@ -9,9 +9,6 @@ breaks survive; each written part file is then one read task.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,11 +61,12 @@ def read_fact_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_dataset(spark, path, SALES_FACT, "csv")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system Spark would read it from."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """A stored Parquet table, or None before its first write."""
-    if ("://" not in path or path.startswith("file:")) and not os.path.exists(path.removeprefix("file:")):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
