@@ -11,9 +11,9 @@ blocks, and only fingerprints filed together are compared, bit by bit. Equal
 fingerprints count once, so exact copies cost nothing here. Fingerprints under
 one key are joined into groups with one link each, not one per pair. A key
 with more than ``KEY_ROWS`` fingerprints isn't held in memory: its rows go
-round again, filed under further blocks of the bits that are still free, until
-each key is small. No link is lost on the way, since the same argument holds
-for the free bits.
+round again, filed under further blocks of the bits that are still free. No
+link is lost on the way, since the same argument holds for the free bits. After
+two rounds at most 16 bits are free, so a key can't hold more than 65,536.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from revlens.llm.text import blocks
 KEY_ROWS = 20_000
 _SEED = 42
 _CHUNK = 1 << 16
+_FEW_BITS = 16
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -112,6 +113,9 @@ def _compare(max_bits: int, key_rows: int):
     def again(run: np.ndarray) -> np.ndarray:
         return run[:, [3, 2, 0]]
 
+    def fits(run: np.ndarray) -> bool:
+        return len(run) <= key_rows or 64 - (int(run[0, 0]) & (1 << 64) - 1).bit_count() <= _FEW_BITS
+
     def flush(rows: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         sizes = np.diff(cuts)
         pairs = cuts[:-1][sizes == 2]
@@ -119,7 +123,7 @@ def _compare(max_bits: int, key_rows: int):
         out = [np.stack([rows[close, 3], rows[close + 1, 3], np.zeros(len(close), np.int64)], axis=1)]
         for i in np.flatnonzero(sizes > 2):
             run = rows[cuts[i]:cuts[i + 1]]
-            out.append(links(run) if len(run) <= key_rows else again(run))
+            out.append(links(run) if fits(run) else again(run))
         return np.concatenate(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +144,7 @@ def _compare(max_bits: int, key_rows: int):
                 last = int(change[-1]) if len(change) else 0
                 out.append(flush(rows[:last], np.concatenate([[0], change])) if last else rows[:0, :3])
                 held = rows[last:]
-                if len(held) > key_rows:
+                if not fits(held):
                     large = held[0, :2].copy()
                     out.append(again(held))
                     held = held[:0]
