@@ -39,6 +39,7 @@ from revlens.session import shared_dir
 TOKENIZER_FILE = "word_bpe_49k.json"
 END = 1
 SHARD_TOKENS = 1 << 21
+_WORDS_HELD = 400_000
 _ROUNDS, _PAIRS, _LEAST = 6, 1024, 4
 _FIELDS = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
                      ("doc_tokens", pa.list_(pa.int64())), ("first_rule", pa.int64()), ("rules", pa.binary()),
@@ -135,7 +136,7 @@ class WordTokenizer:
 
     def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         cut = [self._PART.findall(w.lower()) if self._LATIN.fullmatch(w) else [w] for w in words]
-        if len(self._parts) > 1_500_000:
+        if len(self._parts) > _WORDS_HELD:
             self._parts.clear()
         known = self._parts
         fresh = list({p for parts in cut for p in parts if p not in known})
@@ -160,7 +161,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, shard = TaskContext.get().partitionId(), 0
-        words = WordIds(WordTokenizer(tokenizer_path), _split, END)
+        words = WordIds(WordTokenizer(tokenizer_path), _split, END, held=_WORDS_HELD)
         held: list[tuple] = []
 
         def shard_row() -> pa.RecordBatch:
