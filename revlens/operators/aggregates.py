@@ -21,6 +21,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.session import shared_dir
+
+
 def by_order_then(fact: DataFrame, keys: Sequence[str], sums: Sequence[str],
                   extra: Sequence[Column] = ()) -> DataFrame:
     """Group fact rows by ``keys`` with ``orders`` = distinct orders and sums of ``sums``.
@@ -55,6 +58,7 @@ def computed_once(shared: DataFrame, build: Callable[[DataFrame], DataFrame]) ->
     shared checkpoint folder with ``checkpoint()``, and the cache is released.
     The returned DataFrame reads the (small) checkpointed result.
     """
+    shared_dir(shared.sparkSession)
     cached = shared.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return build(cached).checkpoint(eager=True)

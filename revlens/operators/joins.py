@@ -13,8 +13,9 @@ of all lines, one customer on a few percent of orders) makes too large.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
@@ -43,3 +44,12 @@ def lookup(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str =
     if dim_rows is not None:
         dim = maybe_broadcast(fact.sparkSession, dim, dim_rows)
     return fact.join(dim, on=on, how=how)
+
+
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join per-group results on their grouping columns, with null as a group like any other."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = reduce(Column.__and__, [left[k].eqNullSafe(renamed[f"_right_{k}"]) for k in keys])
+    joined = left.join(renamed, same, how)
+    return joined.withColumns({k: F.coalesce(k, f"_right_{k}") for k in keys}).drop(
+        *(f"_right_{k}" for k in keys))

@@ -87,7 +87,7 @@ def rank_by(df: DataFrame, key: str, out: str = "rank", descending: bool = True,
     counts = values.groupBy(_BUCKET).agg(F.sum(_COUNT).alias(_COUNT))
     offsets = F.broadcast(_offsets(counts, descending).withColumnRenamed(_BUCKET, "_rank_b2"))
     ranked = values.join(offsets, values[_BUCKET].eqNullSafe(offsets["_rank_b2"])).select(
-        F.col(_KEY), (F.lit(1) + F.col(_OFFSET) + F.col(_LOCAL)).cast("int").alias(out)
+        F.col(_KEY), (F.lit(1) + F.col(_OFFSET) + F.col(_LOCAL)).cast("long").alias(out)
     )
     return (
         df.join(ranked, df[key].eqNullSafe(ranked[_KEY]), "inner")
@@ -130,7 +130,7 @@ def position_by(df: DataFrame, key: str, ties: Sequence[str] = (), out: str = "r
     offsets = F.broadcast(_offsets(counts, descending).withColumnRenamed(_BUCKET, "_rank_b2"))
     return (
         tagged.join(offsets, tagged[_BUCKET].eqNullSafe(offsets["_rank_b2"]))
-        .withColumn(out, (F.col(_OFFSET) + F.col(_LOCAL)).cast("int"))
+        .withColumn(out, (F.col(_OFFSET) + F.col(_LOCAL)).cast("long"))
         .drop(_BUCKET, _LOCAL, _OFFSET, "_rank_b2")
     )
 
@@ -156,5 +156,5 @@ def _position_with_ties(df: DataFrame, key: str, ties: list[str], out: str, desc
         offsets, tagged[key].eqNullSafe(offsets["_rank_k2"]) & (tagged[_BUCKET] == offsets["_rank_b2"])
     )
     return joined.withColumn(
-        out, (F.col("_rank_before") - F.lit(1) + F.col(_OFFSET) + F.col(_LOCAL)).cast("int")
+        out, (F.col("_rank_before") - F.lit(1) + F.col(_OFFSET) + F.col(_LOCAL)).cast("long")
     ).drop("_rank_before", "_rank_tie", _BUCKET, _LOCAL, _OFFSET, "_rank_k2", "_rank_b2")

@@ -238,7 +238,7 @@ def rep_leaderboard(m: SalesModel) -> DataFrame:
     regions = m.regions.select("region_id", "region_name")
     home = lookup(reps, regions, "region_id", dim_rows=m.row_count("sales_regions"))
     rows = per_rep.join(home, "rep_id")
-    rows = rank_by(rows, "rev", out="rank")
+    rows = rank_by(rows, "rev", out="rank").withColumn("rank", F.col("rank").cast("int"))
     return rows.select(
         "rep_id", "rep_name", "region_name",
         F.col("orders_closed").cast("long"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import as_measure, div0, line_cost, measure_revenue, pct0
 from revlens.operators.aggregates import attach_totals, computed_once
-from revlens.operators.joins import lookup
+from revlens.operators.joins import join_groups, lookup
 from revlens.operators.ranking import rank_by
 from revlens.plans.fact import is_delivered
 from revlens.sources.model import SalesModel
@@ -56,8 +56,9 @@ def _order_attrs(m: SalesModel) -> DataFrame:
 
 def _apply(df: DataFrame, filters: Filters | None) -> DataFrame:
     for column, predicate in (filters or {}).items():
-        if column in df.columns:
-            df = df.where(predicate)
+        if column not in df.columns:
+            raise ValueError(f"measures can't be filtered by {column!r}; known columns: {', '.join(df.columns)}")
+        df = df.where(predicate)
     return df
 
 
@@ -81,7 +82,7 @@ def profitability_measures(m: SalesModel, by: Sequence[str] = ("year", "month"),
     keys = list(by)
     totals = base.groupBy(*keys).agg(F.sum("revenue").alias("rev"), F.sum("cost").alias("cst"))
     d = dlv.groupBy(*keys).agg(F.sum("revenue").alias("d_rev"), F.sum("cost").alias("d_cst"))
-    out = totals.join(d, keys, "left") if keys else attach_totals(totals, d)
+    out = join_groups(totals, d, keys) if keys else attach_totals(totals, d)
     gp = F.col("rev") - F.col("cst")
     result = out.select(
         *keys,
@@ -110,7 +111,7 @@ def order_measures(m: SalesModel, by: Sequence[str] = ("year", "month"),
     lines = _apply(rows, filters) if rows is not None else _with_orders(
         m, measure_lines(m).select("order_id", "revenue"), heads)
     r = lines.groupBy(*keys).agg(F.sum("revenue").alias("rev"))
-    out = h.join(r, keys, "left") if keys else attach_totals(h, r)
+    out = join_groups(h, r, keys) if keys else attach_totals(h, r)
     result = out.select(
         *keys, F.col("total_orders").cast("long"),
         div0(F.coalesce(F.col("rev"), F.lit(0)), "total_orders").alias("avg_order_value"),
@@ -129,7 +130,8 @@ def product_revenue_rank(m: SalesModel) -> DataFrame:
     full = names.join(per_name, "product_name", "left").select(
         "product_name", as_measure(F.coalesce(F.col("rev"), F.lit(0))).alias("total_revenue")
     )
-    return rank_by(full, "total_revenue", out="revenue_rank").orderBy("revenue_rank", "product_name")
+    return rank_by(full, "total_revenue", out="revenue_rank").withColumn(
+        "revenue_rank", F.col("revenue_rank").cast("int")).orderBy("revenue_rank", "product_name")
 
 
 def rep_revenue_rank(m: SalesModel) -> DataFrame:
@@ -144,7 +146,8 @@ def rep_revenue_rank(m: SalesModel) -> DataFrame:
     full = names.join(per_name, "rep_name", "left").select(
         "rep_name", as_measure(F.coalesce(F.col("rev"), F.lit(0))).alias("delivered_revenue")
     )
-    return rank_by(full, "delivered_revenue", out="revenue_rank").orderBy("revenue_rank", "rep_name")
+    return rank_by(full, "delivered_revenue", out="revenue_rank").withColumn(
+        "revenue_rank", F.col("revenue_rank").cast("int")).orderBy("revenue_rank", "rep_name")
 
 
 def _delivered_revenue_by_region(m: SalesModel) -> DataFrame:
@@ -288,21 +291,21 @@ def dashboard_measures(m: SalesModel, by: Sequence[str] = ("year", "month"),
 def _dashboard(m: SalesModel, keys: list[str], filters: Filters | None, rows: DataFrame) -> DataFrame:
     prof = profitability_measures(m, keys, filters, rows)
     orders = order_measures(m, keys, filters, rows)
-    out = prof.join(orders, keys, "full") if keys else attach_totals(prof, orders)
+    out = join_groups(prof, orders, keys, "full") if keys else attach_totals(prof, orders)
 
     regions = m.regions.select("region_id", "region_name")
     target_keys = [k for k in keys if k in ("year", "month", "region_name")]
     targets = _apply(lookup(m.targets, regions, "region_id", "left", dim_rows=m.row_count("sales_regions")),
                      {k: v for k, v in (filters or {}).items() if k in ("year", "month", "region_name")})
     tgt = targets.groupBy(*target_keys).agg(F.sum("target_revenue").alias("_target"))
-    out = out.join(tgt, target_keys, "left") if target_keys else attach_totals(out, tgt)
+    out = join_groups(out, tgt, target_keys) if target_keys else attach_totals(out, tgt)
 
     customer_keys = [k for k in keys if k in ("region_name", "segment")]
     people = lookup(m.customers.select("customer_id", "segment", "region_id"), regions, "region_id", "left",
                     dim_rows=m.row_count("sales_regions"))
     people = _apply(people, {k: v for k, v in (filters or {}).items() if k in ("region_name", "segment")})
     cust = people.groupBy(*customer_keys).agg(F.count_distinct("customer_id").alias("_customers"))
-    out = out.join(cust, customer_keys, "left") if customer_keys else attach_totals(out, cust)
+    out = join_groups(out, cust, customer_keys) if customer_keys else attach_totals(out, cust)
 
     rev = F.coalesce(F.col("total_revenue"), F.lit(0))
     cost = F.coalesce(F.col("total_cost"), F.lit(0))
@@ -327,9 +330,8 @@ def _month_end_intelligence(df: DataFrame, other_keys: list[str]) -> DataFrame:
     idx = F.col("year") * 12 + F.col("month")
     prev_month = base.select(*other_keys, (idx + 1).alias("_idx"), F.col("revenue_mtd").alias("revenue_pmtd"))
     prev_year = base.select(*other_keys, (idx + 12).alias("_idx"), F.col("revenue_mtd").alias("_prev_year"))
-    joined = (base.withColumn("_idx", idx)
-              .join(prev_month, [*other_keys, "_idx"], "left")
-              .join(prev_year, [*other_keys, "_idx"], "left"))
+    joined = join_groups(join_groups(base.withColumn("_idx", idx), prev_month, [*other_keys, "_idx"]),
+                         prev_year, [*other_keys, "_idx"])
     pmtd = F.coalesce(F.col("revenue_pmtd"), F.lit(0))
     py = F.coalesce(F.col("_prev_year"), F.lit(0))
     return joined.select(

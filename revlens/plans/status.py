@@ -17,7 +17,8 @@ from revlens.plans.fact import sales_fact
 from revlens.plans.views import monthly_kpi
 from revlens.session import output_root
 from revlens.sources.model import SalesModel
-from revlens.sources.files import read_or_none
+from revlens.sources.files import latest_version, read_or_none
+
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Winning change per order: (order_id, status, ship_date, changed_at, change_id).
@@ -58,11 +59,18 @@ def unknown_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
 def merge_status_changes(m: SalesModel, out_dir: str) -> str:
     """Write the updated order headers and the set-aside changes; return the headers' path.
 
-    The headers are written as a new table version keyed on order_id; applying
-    the same feed again yields the same table.
+    A feed is applied to the headers as earlier feeds left them, with orders
+    that have come in since. The result is a new version of the table, which
+    counts once it is complete; applying the same feed again changes nothing.
     """
-    orders_path = os.path.join(out_dir, "sales_orders")
-    apply_status_changes(m.orders, m.status_changes).write.mode("overwrite").parquet(orders_path)
+    versions = os.path.join(out_dir, "sales_orders")
+    last = latest_version(m.spark, versions)
+    orders = m.orders
+    if last is not None:
+        stored = m.spark.read.parquet(os.path.join(versions, last))
+        orders = stored.unionByName(orders.join(stored.select("order_id"), "order_id", "left_anti"))
+    orders_path = os.path.join(versions, f"{int(last or 0) + 1:09d}")
+    apply_status_changes(orders, m.status_changes).write.mode("overwrite").parquet(orders_path)
     unknown_order_changes(m.orders, m.status_changes).write.mode("overwrite").parquet(
         os.path.join(out_dir, "unknown_order_changes"))
     return orders_path
@@ -94,9 +102,11 @@ def refresh_monthly_kpi(m: SalesModel, updated_orders: DataFrame, kpi_dir: str)
         F.broadcast(months), (F.year("order_date") == months["year"]) & (F.month("order_date") == months["month"]),
         "left_semi")
     fresh = monthly_kpi(sales_fact(m.replace(sales_orders=orders_in_months)))
-    # Dynamic overwrite replaces exactly the partitions present in ``fresh``.
-    fresh.write.mode("overwrite").options(**writer_opts).partitionBy("year", "month").parquet(kpi_dir)
-    return spark.read.parquet(kpi_dir)
+    # Dynamic overwrite replaces exactly the partitions present. A month that lost all its Delivered orders has no
+    # fresh rows, so every changed month also gets a row without figures, which readers leave out.
+    (fresh.unionByName(months, allowMissingColumns=True).write.mode("overwrite").options(**writer_opts)
+     .partitionBy("year", "month").parquet(kpi_dir))
+    return spark.read.parquet(kpi_dir).where("orders is not null")
 
 
 def apply_order_status_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:

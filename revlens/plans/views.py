@@ -55,7 +55,7 @@ def product_performance(fact: DataFrame) -> DataFrame:
         F.count("margin_pct").alias("_margin_n"),
     )
     per = per.withColumn("avg_margin_pct", ratio("_margin_sum", "_margin_n"))
-    ranked = rank_by(per, "revenue", out="revenue_rank")
+    ranked = rank_by(per, "revenue", out="revenue_rank").withColumn("revenue_rank", F.col("revenue_rank").cast("int"))
     return ranked.select(
         "product_name", "category", "sub_category", "units_sold", "revenue", "profit",
         "avg_margin_pct", "revenue_rank",

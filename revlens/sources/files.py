@@ -70,3 +70,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """A stored Parquet table, or None before its first write."""
     return spark.read.parquet(path) if path_exists(spark, path) else None
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """Name of the last completely written version (a subfolder) of the table at ``path``."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return max((s.getPath().getParent().getName() for s in found or []), default=None)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.sources import schemas
-from revlens.sources.files import read_dataset
+from revlens.sources.files import path_exists, read_dataset
 
 
 def table_path(folder: str, table: str, fmt: str = "parquet") -> str:
@@ -44,7 +44,7 @@ class SalesModel:
         frames, sources = {}, {}
         for name in schemas.TABLES:
             path = table_path(folder, name, fmt)
-            if _exists(path):
+            if path_exists(spark, path):
                 frames[name] = read_table(spark, folder, name, fmt)
                 version = _local_version(path)
                 if version is not None:
@@ -157,10 +157,3 @@ def _local_version(path: str) -> tuple[int, int] | None:
             size, latest = size + st.st_size, max(latest, st.st_mtime_ns)
     return size, latest
 
-
-def _exists(path: str) -> bool:
-    # Local and mounted paths are checked directly; other file systems are
-    # assumed present and fail at read time if they are not.
-    if "://" in path and not path.startswith("file:"):
-        return True
-    return os.path.exists(path.removeprefix("file:"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.session import output_root
@@ -40,11 +40,12 @@ def _hour_counts(seen: DataFrame) -> DataFrame:
     )
 
 
-def _watermark(spark: SparkSession, progress_path: str, lateness: int) -> int | None:
+def _watermark(spark: SparkSession, progress_path: str, lateness: int, batches: Column | None = None) -> int | None:
+    """Latest arrival less the allowed lateness, over all recorded batches or those that ``batches`` holds for."""
     progress = read_or_none(spark, progress_path)
     if progress is None:
         return None
-    latest = progress.agg(F.max("max_arrival")).first()[0]
+    latest = (progress if batches is None else progress.where(batches)).agg(F.max("max_arrival")).first()[0]
     return None if latest is None else int(latest) - lateness
 
 
@@ -64,7 +65,8 @@ def hourly_handler(out_dir: str, lateness: int = DEFAULT_LATENESS_SECONDS):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = _watermark(spark, progress_path, lateness)
+        # A replayed batch has left its own progress behind: what it closes is due again all the same.
+        before = _watermark(spark, progress_path, lateness, F.col("batch_id") < batch_id)
         hour = F.floor(F.unix_seconds("received_at") / HOUR).cast("long")
         rows = batch.select(
             "request_id", "customer_id", "quantity", hour.alias("hour"),
