@@ -148,8 +148,14 @@ class WordTokenizer:
         return np.fromiter((i for own in ids for i in own), np.int64, int(lengths.sum())), lengths
 
 
+_SEPARATORS = "\x1c\x1d\x1e\x1f"  # space to Python, but not to the tokenizer
+_WORD = re.compile(f"[\\S{_SEPARATORS}]+")
+
+
 def _split(text: str | None) -> list[str]:
-    return text.split() if text else []
+    if not text:
+        return []
+    return _WORD.findall(text) if any(c in text for c in _SEPARATORS) else text.split()
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
