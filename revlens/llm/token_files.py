@@ -122,30 +122,49 @@ class WordTokenizer:
     The tokenizer lower-cases and then cuts words into letters, digits and
     other signs. In words of plain and accented Latin characters those parts
     are cut here, so that ``Word,`` and ``word.`` need no encoding of their own.
+    Other words are encoded whole. Many parts go to the library as one text,
+    with a control character between them whose id marks the borders.
     """
 
-    _LATIN = re.compile("[!-;=-~À-įı-ž]+")
-    _PART = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
+    _LATIN = "!-;=-~À-įı-ž"
+    _IS_LATIN = re.compile(f"[{_LATIN}]+")
+    # One word a line. A line with any other character is one part; a line's end gives an empty part.
+    _PART = re.compile(rf"(^[{_LATIN}]*[^{_LATIN}\n].*|'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+)|\n", re.MULTILINE)
+    _BORDER = "\x1f"
+    _TOGETHER = 256
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
-        self._parts: dict[str, list[int]] = {}
+        self._border, = self._ids(self._BORDER)
+        self._parts = WordIds(self._encode, self._PART.findall, -1, held=_WORDS_HELD)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found, lengths = [], []
+        for at in range(0, len(parts), self._TOGETHER):
+            some = parts[at:at + self._TOGETHER]
+            ids = np.array(self._ids(f" {self._BORDER} ".join(some)), np.int64)
+            borders = np.flatnonzero(ids == self._border)
+            if len(borders) == len(some) - 1:
+                found.append(np.delete(ids, borders))
+                lengths.append(np.diff(borders, prepend=-1, append=len(ids)) - 1)
+            else:  # a part holds the character itself
+                alone = [self._ids(p) for p in some]
+                found.append(np.array([i for own in alone for i in own], np.int64))
+                lengths.append(np.array([len(own) for own in alone]))
+        return np.concatenate(found), np.concatenate(lengths)
 
     def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        cut = [self._PART.findall(w.lower()) if self._LATIN.fullmatch(w) else [w] for w in words]
-        if len(self._parts) > _WORDS_HELD:
-            self._parts.clear()
-        known = self._parts
-        fresh = list({p for parts in cut for p in parts if p not in known})
-        for at in range(0, len(fresh), 10_000):
-            some = fresh[at:at + 10_000]
-            known.update(zip(some, (e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False))))
-        ids = [known[parts[0]] if len(parts) == 1 else [i for p in parts for i in known[p]] for parts in cut]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for own in ids for i in own), np.int64, int(lengths.sum())), lengths
+        """Ids of the words, one after the other, and the number of ids of each."""
+        lines = "\n".join([w.lower() if self._IS_LATIN.fullmatch(w) else w for w in words])
+        ids, _ = self._parts.encode([lines])
+        ends = np.flatnonzero(ids < 0)
+        return ids[ids >= 0].astype(np.int64), np.diff(ends, prepend=-1) - 1
 
 
 _SEPARATORS = "\x1c\x1d\x1e\x1f"  # space to Python, but not to the tokenizer

@@ -28,7 +28,7 @@ def rows():
     rnd = random.Random(5)
     say = lambda n: " ".join(rnd.choice(VOCABULARY) + str(rnd.randint(0, 40)) for _ in range(n))
     shared, copied = say(30), say(60)
-    texts = [None, "", " \n\t ", "one", "two words", "a  b\tc\x0bd é ▁ 日本   x", "<|endoftext|> </s> It's", "x" * 3000,
+    texts = [None, "", " \n\t ", "one", "two words", "a  b\tc\x0bd é ▁ 日本   x", "<|endoftext|> </s> It's", "x" * 3000, "a\x1fb \x1c C",
              copied, copied, copied.upper(), copied + " end", shared, f"{say(5)} {shared} {say(40)}",
              f"{say(50)}\n{shared}", f"{shared} {shared}", "same " * 90, say(6000), copied]
     texts += [f"{say(rnd.randint(1, 40))} {shared if rnd.random() < .4 else ''} {say(rnd.randint(0, 30))}" for _ in range(60)]
