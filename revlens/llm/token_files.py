@@ -10,6 +10,7 @@ summing lengths, and only those are expanded.
 The files are Parquet; a row is a shard:
 
 - ``part``, ``shard``: its place in the order
+- ``before``: the number of token ids in earlier shards of the same part
 - ``doc_ids``, ``doc_tokens``: the documents and their numbers of token ids
 - ``first_rule``: the first symbol that stands for a pair
 - ``rules``: the pairs, two 32-bit integers each, little-endian; later rules may use earlier ones
@@ -25,6 +26,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,19 +35,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.llm import read
-from revlens.llm.text import WordIds, blocks, gather
+from revlens.llm.text import WordIds, blocks, gather, lists
 from revlens.session import shared_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END = 1
 SHARD_TOKENS = 1 << 21
-_WORDS_HELD = 400_000
+_WORDS_HELD = 800_000
 _ROUNDS, _PAIRS, _LEAST = 6, 1024, 4
-_FIELDS = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
-                     ("doc_tokens", pa.list_(pa.int64())), ("first_rule", pa.int64()), ("rules", pa.binary()),
-                     ("lengths", pa.binary()), ("symbols", pa.binary())])
-_COLUMNS = ("part int, shard int, doc_ids array<long>, doc_tokens array<long>, first_rule long, rules binary, "
-            "lengths binary, symbols binary")
+_FIELDS = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+                     ("doc_tokens", pa.list_(pa.int64())), ("first_rule", pa.int64()),
+                     ("rules", pa.binary()), ("lengths", pa.binary()), ("symbols", pa.binary())])
+_COLUMNS = ("part int, shard int, before long, doc_ids array<long>, doc_tokens array<long>, first_rule long, "
+            "rules binary, lengths binary, symbols binary")
 
 
 @dataclass
@@ -177,6 +179,12 @@ def _split(text: str | None) -> list[str]:
     return _WORD.findall(text) if any(c in text for c in _SEPARATORS) else text.split()
 
 
+@cache
+def _known_words(tokenizer_path: str) -> WordIds:
+    """The words met so far; a Python worker keeps them for its later tasks."""
+    return WordIds(WordTokenizer(tokenizer_path), _split, END, held=_WORDS_HELD)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
     """Encode ``docs`` (doc_id, text) and write their ids, an end id after each, to a new folder ``path``.
 
@@ -185,8 +193,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, shard = TaskContext.get().partitionId(), 0
-        words = WordIds(WordTokenizer(tokenizer_path), _split, END, held=_WORDS_HELD)
+        part, shard, before = TaskContext.get().partitionId(), 0, 0
+        words = _known_words(tokenizer_path)
         held: list[tuple] = []
 
         def shard_row() -> pa.RecordBatch:
@@ -195,16 +203,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
             names = [n for some in names for n in some]
             packed = [a.astype("<u4").tobytes() for a in (g.rules, g.lengths, g.symbols)]
             return pa.RecordBatch.from_pylist([dict(zip(_FIELDS.names, (
-                part, shard, names, np.concatenate(counts).tolist(), g.first_rule, *packed)))], schema=_FIELDS)
+                part, shard, before, names, np.concatenate(counts).tolist(), g.first_rule, *packed)))], schema=_FIELDS)
 
         for batch in batches:
             names, texts = batch.columns
             for start, stop in blocks(texts):
                 ids, counts = words.encode(texts.slice(start, stop - start).to_pylist())
                 held.append((names.slice(start, stop - start).to_pylist(), counts, ids))
-                if sum(len(h[2]) for h in held) >= SHARD_TOKENS:
+                size = sum(len(h[2]) for h in held)
+                if size >= SHARD_TOKENS:
                     yield shard_row()
-                    shard, held = shard + 1, []
+                    shard, before, held = shard + 1, before + size, []
         if held:
             yield shard_row()
 
@@ -228,25 +237,18 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 row = batch.slice(i, 1).to_pylist()[0]
                 counts = np.array(row["doc_tokens"], np.int64)
                 ends = np.cumsum(counts)
-                n = len(counts)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["part"]] * n, pa.int32()), pa.array([row["shard"]] * n, pa.int32()),
-                     pa.array(row["doc_ids"], pa.int64()), pa.array(ends - counts),
-                     pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32),
-                                              shard_grammar(row).tokens().astype(np.int32))],
-                    ["part", "shard", "doc_id", "place", "ids"])
+                    [pa.array(row["doc_ids"], pa.int64()), pa.array(row["parts_before"] + row["before"] + ends - counts),
+                     lists(shard_grammar(row).tokens().astype(np.int32), counts)],
+                    ["doc_id", "start", "ids"])
 
     shards = spark.read.parquet(path)
-    sizes = shards.select("part", "shard", F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
-    earlier = Window.partitionBy("part").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    parts = sizes.groupBy("part").agg(F.sum("n").alias("n"))  # one row per partition written
-    before = parts.select("part", F.coalesce(F.sum("n").over(
-        Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("parts_before"))
-    offsets = sizes.select("part", "shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")).join(
-        before, "part")
-    found = shards.mapInArrow(run, "part int, shard int, doc_id long, place long, ids array<int>")
-    return found.join(offsets, ["part", "shard"]).select(
-        "doc_id", (F.col("parts_before") + F.col("before") + F.col("place")).alias("start"), "ids")
+    sizes = shards.select("part", F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition written, so as many as ``spark.sql.shuffle.partitions`` at most.
+    parts = sizes.groupBy("part").agg(F.sum("n").alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("parts_before"))
+    return shards.join(F.broadcast(parts), "part").mapInArrow(run, "doc_id long, start long, ids array<int>")
 
 
 def file_digests(tokens: DataFrame) -> DataFrame:
