@@ -6,9 +6,10 @@ ids, so numbering a batch never funnels it through one task, and the result
 does not depend on how the batch happens to be partitioned.
 
 Requests are validated before anything is created: a request yields both a
-header and a line, or one reject with a reason. Outcomes are written as one
-dataset per batch, and headers and lines are read from it, so a batch's
-headers and lines become visible together; request ids already in the outcome
+header and a line, or one reject with a reason. A batch appends its headers and
+its lines to tables of new orders and of new lines, and then its outcomes.
+Readers (``with_created_orders``) take only batches whose outcomes are there, so
+headers and lines become visible together. Request ids already in the outcome
 table are skipped, so a rerun never applies a request twice.
 """
 
@@ -19,14 +20,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revlens.operators.aggregates import attach_totals
 from revlens.operators.joins import maybe_broadcast
 from revlens.operators.ranking import position_by, quantile_bucket
-from revlens.session import output_root
+from revlens.session import output_root, shared_dir
 from revlens.sources import schemas
 from revlens.sources.model import SalesModel
 from revlens.sources.files import read_or_none
+from revlens.streaming.state_tables import overwrite_partitions
 
 PENDING = "Pending"
 
@@ -146,7 +149,7 @@ def outcome_lines(outcomes: DataFrame) -> DataFrame:
 
 
 def apply_requests(m: SalesModel, requests: DataFrame, out_dir: str, batch_id: str | None = None) -> DataFrame:
-    """Apply a batch of requests once: write its outcomes under ``out_dir/outcomes``.
+    """Apply a batch of requests once: write its orders, lines and outcomes under ``out_dir``.
 
     Requests whose id already has an outcome are skipped; new ids continue
     after both the model's ids and ids created by earlier batches. Returns the
@@ -161,10 +164,40 @@ def apply_requests(m: SalesModel, requests: DataFrame, out_dir: str, batch_id: s
         fresh = fresh.join(previous.select("request_id"), "request_id", "left_anti")
         order_base = order_base.unionByName(previous.select("order_id"))
         item_base = item_base.unionByName(previous.select("item_id"))
-    outcomes = create_orders(m, fresh, order_base, item_base)
-    batch = batch_id or uuid.uuid4().hex[:12]
-    outcomes.withColumn("batch_id", F.lit(batch)).write.mode("append").partitionBy("batch_id").parquet(path)
-    return spark.read.parquet(path).select(*OUTCOME_COLUMNS)
+    shared_dir(spark)
+    outcomes = create_orders(m, fresh, order_base, item_base).checkpoint()
+    publish(outcomes, out_dir, batch_id or f"batch-{uuid.uuid4().hex[:12]}")
+    stored = _read_outcomes(spark, path)
+    return (outcomes if stored is None else stored).select(*OUTCOME_COLUMNS)
+
+
+def publish(outcomes: DataFrame, out_dir: str, batch_id: str | int) -> None:
+    """Write a batch's headers and lines, and last its outcomes, which make both visible.
+
+    A batch published again, after a stop half way, replaces its own rows only.
+    An empty batch writes nothing. ``outcomes`` is read several times, so it
+    should be checkpointed.
+    """
+    if outcomes.isEmpty():
+        return
+    for table, rows in (("sales_orders", outcome_headers(outcomes)), ("order_items", outcome_lines(outcomes)),
+                        ("outcomes", outcomes.select(*OUTCOME_COLUMNS))):
+        overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), os.path.join(out_dir, table), "batch_id")
+
+
+def with_created_orders(m: SalesModel, out_dir: str) -> SalesModel:
+    """The model with the orders and lines that the batches published under ``out_dir`` have added."""
+    outcomes = _read_outcomes(m.spark, os.path.join(out_dir, "outcomes"))
+    if outcomes is None:
+        return m
+    done = outcomes.select("batch_id").distinct()
+    tables = {}
+    for name in ("sales_orders", "order_items"):
+        stored, own = m.table(name), os.path.join(out_dir, name)
+        schema = T.StructType([*stored.schema.fields, outcomes.schema["batch_id"]])
+        added = m.spark.read.schema(schema).parquet(own).join(done, "batch_id", "left_semi")
+        tables[name] = stored.unionByName(added.select(*stored.columns))
+    return m.replace(**tables)
 
 
 def _read_outcomes(spark: SparkSession, path: str) -> DataFrame | None:

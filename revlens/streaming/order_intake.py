@@ -1,7 +1,8 @@
 """Streaming order intake: validate requests as they arrive and create orders exactly once.
 
 Each micro-batch's outcomes (new order and line, or a reject with its reason)
-are written to the ``outcomes`` table under the partition of their batch id.
+are written under the partition of their batch id: headers, lines, and last the
+``outcomes``, which make both visible (``intake.with_created_orders``).
 Requests already answered by an earlier batch are skipped, and new ids continue
 after every id issued before, so a redelivered request never creates a second
 order. When Spark replays a batch after a failure, the batch rewrites its own
@@ -15,8 +16,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.plans.intake import OUTCOME_COLUMNS, create_orders
-from revlens.session import output_root
+from revlens.plans.intake import OUTCOME_COLUMNS, create_orders, publish
+from revlens.session import output_root, shared_dir
 from revlens.sources import schemas
 from revlens.sources.model import SalesModel
 from revlens.streaming.state_tables import overwrite_partitions, read_or_none, run_until_caught_up, stream_table
@@ -30,6 +31,7 @@ def intake_handler(m: SalesModel, out_dir: str):
     batch finds where to continue without scanning earlier outcomes.
     """
     spark = m.spark
+    shared_dir(spark)
     outcomes_path = os.path.join(out_dir, "outcomes")
     issued_path = os.path.join(out_dir, "issued_ids")
     # The order and line tables are static while the stream runs: read their maxima once.
@@ -49,14 +51,14 @@ def intake_handler(m: SalesModel, out_dir: str):
             earlier = issued.where(F.col("batch_id") < batch_id)
             order_ids = order_ids.unionByName(earlier.select(F.col("max_order_id").alias("order_id")))
             item_ids = item_ids.unionByName(earlier.select(F.col("max_item_id").alias("item_id")))
-        outcomes = create_orders(m, fresh, order_ids, item_ids).withColumn("batch_id", F.lit(batch_id))
-        outcomes = outcomes.checkpoint(eager=True)
-        overwrite_partitions(outcomes, outcomes_path, "batch_id")
+        outcomes = create_orders(m, fresh, order_ids, item_ids).checkpoint()
         top = outcomes.agg(
             F.coalesce(F.max("order_id"), order_ids.agg(F.max("order_id")).scalar()).alias("max_order_id"),
             F.coalesce(F.max("item_id"), item_ids.agg(F.max("item_id")).scalar()).alias("max_item_id"),
         ).withColumn("batch_id", F.lit(batch_id))
+        # The ids are on record before the orders can be seen, so no later batch gives them out again.
         overwrite_partitions(top.checkpoint(eager=True), issued_path, "batch_id")
+        publish(outcomes, out_dir, batch_id)
 
     return handle
 

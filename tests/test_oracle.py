@@ -107,7 +107,6 @@ QUERIES = {
     "stream_latest_order_status": lambda m: status.latest_changes(m.status_changes),
     "check_constraints": quality.check_constraints,
     "reconcile_summary_totals": _fact_query(summaries.reconcile_summary_totals),
-    "register_sql_views": lambda m: views.registered_view_counts(m.spark, views.register_views(m)),
     "export_raw_layer": lambda m: jobs.export_raw_layer(m, _scratch()),
     "export_summaries": lambda m: jobs.export_summaries(m, _scratch()),
     "etl_fact_and_summaries": lambda m: jobs.etl_fact_and_summaries(m, _scratch()),
@@ -119,8 +118,8 @@ QUERIES = {
 
 
 def test_every_statement_has_a_query():
-    streaming_only = {"stream_hourly_request_counts", "stream_daily_intake_by_order_date"}
-    assert set(STATEMENTS) - set(QUERIES) == streaming_only
+    elsewhere = {"stream_hourly_request_counts", "stream_daily_intake_by_order_date", "register_sql_views"}
+    assert set(STATEMENTS) - set(QUERIES) == elsewhere
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))

@@ -8,9 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.plans import measures, status
+from revlens.plans import intake, measures, status
 from revlens.session import output_root
-from revlens.streaming import request_counts
+from revlens.streaming import order_intake, request_counts
 from tests.builders import D, base_tables, build_model, day
 
 
@@ -80,3 +80,40 @@ def test_dashboard_groups_without_a_name_and_unknown_slicers(spark):
     assert float(rows[None].delivered_revenue) == 100 and rows[None].total_orders == rows[None].unique_customers == 1
     with pytest.raises(ValueError, match="colour"):
         measures.dashboard_measures(m, ["region_name"], {"colour": F.col("colour") == "red"})
+
+
+def requests(*numbers):
+    return [{"request_id": n, "customer_id": 1 if n % 5 else 999, "rep_id": 100, "order_date": day("2024-05-02"),
+             "product_id": 10, "quantity": n, "discount": D("0.00"), "received_at": dt.datetime(2024, 5, 2)} for n in numbers]
+
+
+@pytest.mark.parametrize("stopped_at", ["sales_orders", "order_items", "outcomes"])
+@pytest.mark.parametrize("stream", [False, True])
+def test_created_orders_and_lines_appear_together_after_a_stop(spark, workdir, monkeypatch, stopped_at, stream):
+    m = build_model(spark, **orders((7, 1, "2024-01-05", "Delivered")), order_requests=requests(1, 2, 5))
+    handle = order_intake.intake_handler(m, workdir)
+    apply = (lambda: handle(m.requests, 0)) if stream else lambda: intake.apply_requests(m, m.requests, workdir)
+    write = intake.overwrite_partitions
+
+    def stop(rows, path, column):
+        if path.endswith(stopped_at):
+            raise RuntimeError("stopped")
+        write(rows, path, column)
+
+    monkeypatch.setattr(intake, "overwrite_partitions", stop)
+    with pytest.raises(RuntimeError):
+        apply()
+    assert intake.with_created_orders(m, workdir).orders.count() == 1
+    monkeypatch.setattr(intake, "overwrite_partitions", write)
+    apply()
+    apply()
+    now = intake.with_created_orders(m, workdir)
+    assert sorted((r.order_id, r.status) for r in now.orders.collect()) == [(7, "Delivered"), (8, "Pending"), (9, "Pending")]
+    assert sorted((r.item_id, r.order_id, r.quantity) for r in now.items.collect()) == [(7, 7, 1), (8, 8, 1), (9, 9, 2)]
+
+
+def test_an_empty_batch_of_requests_can_be_followed_by_others(spark, workdir):
+    m = build_model(spark, **orders((7, 1, "2024-01-05", "Delivered")), order_requests=requests(5))
+    assert intake.apply_requests(m, m.requests.limit(0), workdir).isEmpty()
+    assert [r.reject_reason for r in intake.apply_requests(m, m.requests, workdir).collect()] == ["unknown_customer"]
+    assert intake.with_created_orders(m, workdir).orders.count() == intake.with_created_orders(m, workdir).items.count() == 1
