@@ -37,6 +37,11 @@ def measure_lines(m: SalesModel) -> DataFrame:
     )
 
 
+def revenue_lines(m: SalesModel) -> DataFrame:
+    """(order_id, product_id, revenue) of distinct lines, for measures that need no cost and so no products."""
+    return m.lines().select("order_id", "product_id", measure_revenue().alias("revenue"))
+
+
 def _with_orders(m: SalesModel, lines: DataFrame, heads: DataFrame) -> DataFrame:
     """Lines inner-joined to (a projection or filter of) the order headers."""
     return lookup(lines, heads, "order_id", dim_rows=m.row_count("sales_orders"))
@@ -109,7 +114,7 @@ def order_measures(m: SalesModel, by: Sequence[str] = ("year", "month"),
         F.count_if(F.col("status") == "Returned").alias("returned"),
     )
     lines = _apply(rows, filters) if rows is not None else _with_orders(
-        m, measure_lines(m).select("order_id", "revenue"), heads)
+        m, revenue_lines(m), heads)
     r = lines.groupBy(*keys).agg(F.sum("revenue").alias("rev"))
     out = join_groups(h, r, keys) if keys else attach_totals(h, r)
     result = out.select(
@@ -123,7 +128,7 @@ def order_measures(m: SalesModel, by: Sequence[str] = ("year", "month"),
 
 def product_revenue_rank(m: SalesModel) -> DataFrame:
     """Every product name ranked by total revenue over all statuses (unsold names: 0, last)."""
-    per_product = measure_lines(m).groupBy("product_id").agg(F.sum("revenue").alias("rev"))
+    per_product = revenue_lines(m).groupBy("product_id").agg(F.sum("revenue").alias("rev"))
     named = per_product.join(m.products.select("product_id", "product_name"), "product_id")
     per_name = named.groupBy("product_name").agg(F.sum("rev").alias("rev"))
     names = m.products.select("product_name").distinct()
@@ -137,7 +142,7 @@ def product_revenue_rank(m: SalesModel) -> DataFrame:
 def rep_revenue_rank(m: SalesModel) -> DataFrame:
     """Every rep name ranked by Delivered revenue (reps without sales: 0)."""
     heads = m.orders.where(is_delivered()).select("order_id", "rep_id")
-    per_rep = _with_orders(m, measure_lines(m).select("order_id", "revenue"), heads).groupBy("rep_id").agg(
+    per_rep = _with_orders(m, revenue_lines(m), heads).groupBy("rep_id").agg(
         F.sum("revenue").alias("rev")
     )
     named = per_rep.join(m.reps.select("rep_id", "rep_name"), "rep_id")
@@ -152,7 +157,7 @@ def rep_revenue_rank(m: SalesModel) -> DataFrame:
 
 def _delivered_revenue_by_region(m: SalesModel) -> DataFrame:
     heads = m.orders.where(is_delivered()).select("order_id", "customer_id")
-    per_customer = _with_orders(m, measure_lines(m).select("order_id", "revenue"), heads).groupBy(
+    per_customer = _with_orders(m, revenue_lines(m), heads).groupBy(
         "customer_id").agg(F.sum("revenue").alias("rev"))
     customers = m.customers.select("customer_id", "region_id")
     return lookup(per_customer, customers, "customer_id", dim_rows=m.row_count("customers")).groupBy(
@@ -177,7 +182,7 @@ def customer_measures(m: SalesModel) -> DataFrame:
     customers = m.customers.select("customer_id", "region_id")
     counts = customers.groupBy("region_id").agg(F.count_distinct("customer_id").alias("n"))
     heads = m.orders.select("order_id", "customer_id")
-    per_customer = _with_orders(m, measure_lines(m).select("order_id", "revenue"), heads).groupBy(
+    per_customer = _with_orders(m, revenue_lines(m), heads).groupBy(
         "customer_id").agg(F.sum("revenue").alias("rev"))
     per_region = lookup(per_customer, customers, "customer_id", dim_rows=m.row_count("customers")).groupBy(
         "region_id").agg(F.sum("rev").alias("rev"))

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from revlens.functions import as_measure, pct0
 from revlens.operators.joins import lookup
 from revlens.plans.fact import calendar
-from revlens.plans.measures import measure_lines
+from revlens.plans.measures import revenue_lines
 from revlens.sources.model import SalesModel
 
 
 def daily_revenue(m: SalesModel) -> DataFrame:
     """Measure revenue per order date (lines whose order exists, all statuses)."""
     heads = m.orders.select("order_id", "order_date")
-    lines = lookup(measure_lines(m).select("order_id", "revenue"), heads, "order_id",
+    lines = lookup(revenue_lines(m), heads, "order_id",
                    dim_rows=m.row_count("sales_orders"))
     return lines.groupBy(F.col("order_date").alias("date")).agg(F.sum("revenue").alias("day_revenue"))
 
