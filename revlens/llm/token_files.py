@@ -24,7 +24,7 @@ import os
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -228,19 +228,20 @@ def shard_grammar(row: dict) -> Grammar:
     return Grammar(row["first_rule"], rules.reshape(-1, 2), lengths, symbols)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, ids) per document: its token ids, and how many ids of all documents come before them."""
+def _read(spark: SparkSession, path: str, columns: Callable[[np.ndarray, np.ndarray], list[pa.Array]],
+          schema: str) -> DataFrame:
+    """(doc_id, start, ...) per document, with what ``columns`` makes of a shard's ids and the number of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "start", *(c.split()[0] for c in schema.split(", "))]
         for batch in batches:
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
                 counts = np.array(row["doc_tokens"], np.int64)
-                ends = np.cumsum(counts)
+                starts = row["parts_before"] + row["before"] + np.cumsum(counts) - counts
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(row["parts_before"] + row["before"] + ends - counts),
-                     lists(shard_grammar(row).tokens().astype(np.int32), counts)],
-                    ["doc_id", "start", "ids"])
+                    [pa.array(row["doc_ids"], pa.int64()), pa.array(starts),
+                     *columns(shard_grammar(row).tokens().astype("<i4"), counts)], names)
 
     shards = spark.read.parquet(path)
     sizes = shards.select("part", F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
@@ -248,22 +249,26 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # One row per partition written, so as many as ``spark.sql.shuffle.partitions`` at most.
     parts = sizes.groupBy("part").agg(F.sum("n").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("parts_before"))
-    return shards.join(F.broadcast(parts), "part").mapInArrow(run, "doc_id long, start long, ids array<int>")
+    return shards.join(F.broadcast(parts), "part").mapInArrow(run, f"doc_id long, start long, {schema}")
 
 
-def file_digests(tokens: DataFrame) -> DataFrame:
-    """(doc_id, start, n_tokens, ids_crc32) from (doc_id, start, ids)."""
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """(doc_id, start, ids) per document: its token ids, and how many ids of all documents come before them."""
+    return _read(spark, path, lambda ids, counts: [lists(ids, counts)], "ids array<int>")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(2)
-            flat, bounds = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
-            sums = [zlib.crc32(flat[a:b].tobytes()) for a, b in zip(bounds[:-1], bounds[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(np.diff(bounds).astype(np.int64)), pa.array(sums, pa.int64())],
-                ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return tokens.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+def file_digests(spark: SparkSession, path: str) -> DataFrame:
+    """(doc_id, start, n_tokens, ids_crc32) per document in the files, to compare them with other copies.
+
+    The ids are summed up where they are decoded, so they don't leave the task.
+    """
+
+    def sums(ids: np.ndarray, counts: np.ndarray) -> list[pa.Array]:
+        ends = np.cumsum(counts)
+        found = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip((ends - counts).tolist(), ends.tolist())]
+        return [pa.array(counts), pa.array(found, pa.int64())]
+
+    return _read(spark, path, sums, "n_tokens long, ids_crc32 long")
 
 
 def token_files_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,4 +276,4 @@ def token_files_job(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{shared_dir(spark)}/tokens-{uuid.uuid4().hex}"
     write_token_files(read(spark, folder, "documents"), path,
                       os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return file_digests(read_token_files(spark, path))
+    return file_digests(spark, path)

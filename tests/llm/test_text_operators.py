@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -144,6 +145,8 @@ def test_token_files_hold_the_librarys_ids_in_order(spark, docs, rows, workdir):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, token_files.END]
         assert (found[i].start, found[i].ids) == (start, ids)
         start += len(ids)
+    sums = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in token_files.file_digests(spark, f"{workdir}/tokens").collect()}
+    assert sums == {i: (r.start, len(r.ids), zlib.crc32(np.array(r.ids, "<u4").tobytes())) for i, r in found.items()}
 
 
 def test_words_with_odd_characters_are_tokenized_as_in_the_text():
