@@ -48,6 +48,12 @@ def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     return df.withColumns({c: totals.select(c).scalar() for c in totals.columns})
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the shared checkpoint folder, for grouped rows that several later steps read."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def computed_once(shared: DataFrame, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Evaluate ``build(shared)`` with ``shared`` cached, so many aggregates read it once.
 

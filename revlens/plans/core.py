@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import line_cost, line_revenue, pct, period_label, ratio, round_amount
+from revlens.operators.aggregates import checkpointed
 from revlens.operators.joins import lookup
 from revlens.operators.ranking import rank_by
 from revlens.plans.fact import is_delivered
@@ -108,19 +109,21 @@ def category_revenue(m: SalesModel) -> DataFrame:
 
 
 def top_products(m: SalesModel, n: int = 10) -> DataFrame:
-    """Top ``n`` product ids by Delivered revenue (ties to the smaller id), namesakes apart."""
-    lines = delivered_lines(m, with_products=True)
-    per = lines.groupBy("product_id", "product_name", "category").agg(
-        F.sum("quantity").alias("units_sold"),
-        F.sum("revenue").alias("rev"),
-        F.sum("cost").alias("cst"),
-    )
-    top = per.orderBy(F.col("rev").desc_nulls_last(), "product_id").limit(n)
+    """Top ``n`` product ids by Delivered revenue (ties to the smaller id), namesakes apart.
+
+    Lines are summed per product before the products are joined, so a product
+    with a large share of all lines isn't gathered in one task.
+    """
+    per = delivered_lines(m, with_products=False, attrs=()).groupBy("product_id").agg(
+        F.sum("quantity").alias("quantity"), F.sum("revenue").alias("rev"))
+    products = m.products.select("product_id", "product_name", "category", "unit_cost")
+    named = lookup(per, products, "product_id", dim_rows=m.row_count("products"))
+    top = named.orderBy(F.col("rev").desc_nulls_last(), "product_id").limit(n)
     return top.select(
         "product_id", "product_name", "category",
-        F.col("units_sold").cast("long"),
+        F.col("quantity").cast("long").alias("units_sold"),
         round_amount("rev").alias("revenue"),
-        pct(F.col("rev") - F.col("cst"), "rev").alias("margin_pct"),
+        pct(F.col("rev") - line_cost(), "rev").alias("margin_pct"),
     ).orderBy(F.col("revenue").desc_nulls_last(), "product_id")
 
 
@@ -237,7 +240,7 @@ def rep_leaderboard(m: SalesModel) -> DataFrame:
     reps = m.reps.select("rep_id", "rep_name", "region_id", "target_amount")
     regions = m.regions.select("region_id", "region_name")
     home = lookup(reps, regions, "region_id", dim_rows=m.row_count("sales_regions"))
-    rows = per_rep.join(home, "rep_id")
+    rows = checkpointed(per_rep.join(home, "rep_id"))
     rows = rank_by(rows, "rev", out="rank").withColumn("rank", F.col("rank").cast("int"))
     return rows.select(
         "rep_id", "rep_name", "region_name",

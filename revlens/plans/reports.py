@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revlens.operators.aggregates import attach_totals, by_order_then
+from revlens.operators.aggregates import attach_totals, by_order_then, checkpointed
 from revlens.operators.ranking import position_by
 from revlens.plans.fact import sales_fact
 from revlens.plans.summaries import category_summary, monthly_summary, product_summary, region_summary, rep_summary
@@ -27,7 +27,7 @@ LAKH = 100000
 
 def category_totals(fact: DataFrame) -> DataFrame:
     """Category summary by revenue with an appended 'TOTAL' row carrying only revenue and profit."""
-    cats = category_summary(fact).select(F.lit(False).alias("is_total"), "*")
+    cats = checkpointed(category_summary(fact)).select(F.lit(False).alias("is_total"), "*")
     total = cats.agg(F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")).select(
         F.lit(True).alias("is_total"), F.lit("TOTAL").alias("category"), "revenue", "profit",
         F.lit(None).cast("long").alias("units"), F.lit(None).cast("decimal(38,2)").alias("margin_pct"),
@@ -37,13 +37,15 @@ def category_totals(fact: DataFrame) -> DataFrame:
 
 def region_ranking(fact: DataFrame) -> DataFrame:
     """Region summary with a positional revenue rank (ties to the smaller name)."""
-    ranked = position_by(region_summary(fact), "revenue", ties=["region_name"], out="rank").withColumn("rank", F.col("rank").cast("int"))
+    regions = checkpointed(region_summary(fact))
+    ranked = position_by(regions, "revenue", ties=["region_name"]).withColumn("rank", F.col("rank").cast("int"))
     return ranked.select("rank", "region_name", "revenue", "profit", "orders").orderBy("rank")
 
 
 def rep_medals(fact: DataFrame) -> DataFrame:
     """Rep-region rows ranked by revenue; the first three get gold, silver and bronze."""
-    ranked = position_by(rep_summary(fact), "revenue", ties=["rep_name", "region_name"], out="rank").withColumn("rank", F.col("rank").cast("int"))
+    reps = checkpointed(rep_summary(fact))
+    ranked = position_by(reps, "revenue", ties=["rep_name", "region_name"]).withColumn("rank", F.col("rank").cast("int"))
     medal = F.element_at(F.array(*[F.lit(x) for x in MEDALS]), F.col("rank"))
     return ranked.select(
         "rank", "rep_name", "region_name", "orders", "revenue",
@@ -69,8 +71,8 @@ def customer_tiers(fact: DataFrame, labels: tuple[str, str, str] = TIER_LABELS)
     customer is in the middle tier.
     """
     per = by_order_then(delivered(fact), ["customer_name", "segment", "region_name"], ["revenue"])
-    per = per.select("customer_name", "segment", "region_name",
-                     F.col("orders").cast("long").alias("frequency"), F.col("revenue").alias("monetary"))
+    per = checkpointed(per.select("customer_name", "segment", "region_name",
+                                  F.col("orders").cast("long").alias("frequency"), F.col("revenue").alias("monetary")))
     bounds = per.agg(F.min("monetary").alias("_lo"), F.max("monetary").alias("_hi"))
     rows = attach_totals(per, bounds)
     x, lo, hi = F.col("monetary"), F.col("_lo"), F.col("_hi")

@@ -9,36 +9,52 @@ equi-joins on a computed date, not range joins.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import as_measure, pct0
-from revlens.operators.joins import lookup
+from revlens.operators.aggregates import attach_totals, checkpointed
+from revlens.operators.joins import join_groups
 from revlens.plans.fact import calendar
-from revlens.plans.measures import revenue_lines
+from revlens.plans.measures import Filters, apply_filters, measure_rows
 from revlens.sources.model import SalesModel
 
 
-def daily_revenue(m: SalesModel) -> DataFrame:
-    """Measure revenue per order date (lines whose order exists, all statuses)."""
-    heads = m.orders.select("order_id", "order_date")
-    lines = lookup(revenue_lines(m), heads, "order_id",
-                   dim_rows=m.row_count("sales_orders"))
-    return lines.groupBy(F.col("order_date").alias("date")).agg(F.sum("revenue").alias("day_revenue"))
+def daily_revenue(m: SalesModel, by: Sequence[str] = (), filters: Filters | None = None) -> DataFrame:
+    """Measure revenue per order date and group (lines whose order exists, all statuses)."""
+    rows = apply_filters(measure_rows(m, [*by, *(filters or {})], with_cost=False), filters)
+    daily = rows.groupBy(F.col("order_date").alias("date"), *by).agg(F.sum("revenue").alias("day_revenue"))
+    return checkpointed(daily) if by else daily
+
+
+def _for_each_group(periods: DataFrame, daily: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows of ``periods`` (a calendar, so a few thousand at most) for every group in ``daily``."""
+    if not by:
+        return periods
+    listed = periods.agg(F.collect_list(F.struct("*")).alias("periods"))
+    return attach_totals(daily.select(*by).distinct(), listed).select(*by, F.inline("periods"))
+
 
+def revenue_to_date(m: SalesModel, days: DataFrame | None = None, by: Sequence[str] = (),
+                    filters: Filters | None = None) -> DataFrame:
+    """Month-to-date and year-to-date revenue for every calendar day, and every group of ``by`` with revenue.
 
-def revenue_to_date(m: SalesModel, days: DataFrame | None = None) -> DataFrame:
-    """Month-to-date and year-to-date revenue for every calendar day."""
+    ``by`` and ``filters`` take the columns that ``dashboard_measures`` does, but for year and month.
+    """
     days = days if days is not None else calendar(m)
-    daily = days.select("date", "year", "month").join(daily_revenue(m), "date", "left").withColumn(
-        "day_revenue", F.coalesce(F.col("day_revenue"), F.lit(0))
-    )
+    return _to_date(days, daily_revenue(m, by, filters), by).orderBy("date", *by)
+
+
+def _to_date(days: DataFrame, daily: DataFrame, by: Sequence[str]) -> DataFrame:
+    every_day = _for_each_group(days.select("date", "year", "month"), daily, by)
+    filled = join_groups(every_day, daily, ["date", *by]).withColumn(
+        "day_revenue", F.coalesce(F.col("day_revenue"), F.lit(0)))
     upto = Window.unboundedPreceding, Window.currentRow
-    mtd = F.sum("day_revenue").over(Window.partitionBy("year", "month").orderBy("date").rowsBetween(*upto))
-    ytd = F.sum("day_revenue").over(Window.partitionBy("year").orderBy("date").rowsBetween(*upto))
-    return daily.select(
-        "date", as_measure(mtd).alias("revenue_mtd"), as_measure(ytd).alias("revenue_ytd")
-    ).orderBy("date")
+    mtd = F.sum("day_revenue").over(Window.partitionBy(*by, "year", "month").orderBy("date").rowsBetween(*upto))
+    ytd = F.sum("day_revenue").over(Window.partitionBy(*by, "year").orderBy("date").rowsBetween(*upto))
+    return filled.select("date", *by, as_measure(mtd).alias("revenue_mtd"), as_measure(ytd).alias("revenue_ytd"))
 
 
 def same_span_last_month(d: F.Column) -> F.Column:
@@ -51,40 +67,43 @@ def same_span_last_month(d: F.Column) -> F.Column:
     return F.when(d == F.last_day(d), F.last_day(back)).otherwise(back)
 
 
-def mom_growth(m: SalesModel, days: DataFrame | None = None) -> DataFrame:
+def mom_growth(m: SalesModel, days: DataFrame | None = None, by: Sequence[str] = (),
+               filters: Filters | None = None) -> DataFrame:
     """Month-to-date revenue, the same span of the previous month, and the growth between them."""
     days = days if days is not None else calendar(m)
     # Previous-month spans can reach before the calendar: extend it by one month.
     first = days.agg(F.min("date").alias("d0"), F.max("date").alias("d1"))
     wide = first.select(F.explode(F.sequence(F.add_months("d0", -1), "d1")).alias("date")).select(
         "date", F.year("date").alias("year"), F.month("date").alias("month"))
-    to_date = revenue_to_date(m, wide).select("date", "revenue_mtd")
-    prior = to_date.select(F.col("date").alias("p_date"), F.col("revenue_mtd").alias("revenue_pmtd"))
-    cur = days.select("date").join(to_date, "date", "left")
-    out = cur.join(prior, same_span_last_month(F.col("date")) == F.col("p_date"), "left")
-    mtd = F.coalesce(F.col("revenue_mtd"), F.lit(0))
+    to_date = _to_date(wide, daily_revenue(m, by, filters), by)
+    prior = to_date.select(F.col("date").alias("p_date"), *by, F.col("revenue_mtd").alias("revenue_pmtd"))
+    cur = days.select("date").join(to_date, "date").withColumn("p_date", same_span_last_month(F.col("date")))
+    mtd = F.col("revenue_mtd")
     pmtd = F.coalesce(F.col("revenue_pmtd"), F.lit(0))
-    return out.select(
-        "date", as_measure(mtd).alias("revenue_mtd"), as_measure(pmtd).alias("revenue_pmtd"),
+    return join_groups(cur, prior, ["p_date", *by]).select(
+        "date", *by, as_measure(mtd).alias("revenue_mtd"), as_measure(pmtd).alias("revenue_pmtd"),
         pct0(mtd - pmtd, pmtd).alias("mom_growth_pct"),
-    ).orderBy("date")
+    ).orderBy("date", *by)
 
 
-def yoy_growth_by_period(m: SalesModel, days: DataFrame | None = None) -> DataFrame:
-    """Revenue per calendar month against the same month one calendar year earlier."""
+def yoy_growth_by_period(m: SalesModel, days: DataFrame | None = None, grain: str = "month",
+                         by: Sequence[str] = (), filters: Filters | None = None) -> DataFrame:
+    """Revenue per calendar year, quarter or month (``grain``) against the same period one year earlier."""
+    if grain not in ("year", "quarter", "month"):
+        raise ValueError(f"unknown grain {grain!r}; known: year, quarter, month")
     days = days if days is not None else calendar(m)
-    months = days.select("year", "month").distinct()
-    per_month = daily_revenue(m).groupBy(F.year("date").alias("year"), F.month("date").alias("month")).agg(
-        F.sum("day_revenue").alias("rev"))
-    cur = months.join(per_month, ["year", "month"], "left")
-    prev = per_month.select((F.col("year") + 1).alias("year"), "month", F.col("rev").alias("prev"))
-    out = cur.join(prev, ["year", "month"], "left")
+    names = ["year"] if grain == "year" else ["year", grain]
+    period = [getattr(F, n)("date").alias(n) for n in names]
+    daily = daily_revenue(m, by, filters)
+    sums = daily.groupBy(*period, *by).agg(F.sum("day_revenue").alias("rev"))
+    cur = join_groups(_for_each_group(days.select(*period).distinct(), daily, by), sums, [*names, *by])
+    prev = sums.select((F.col("year") + 1).alias("year"), *names[1:], *by, F.col("rev").alias("prev"))
     rev = F.coalesce(F.col("rev"), F.lit(0))
     prv = F.coalesce(F.col("prev"), F.lit(0))
-    return out.select(
-        "year", "month", as_measure(rev).alias("revenue"), as_measure(prv).alias("prev_year_revenue"),
+    return join_groups(cur, prev, [*names, *by]).select(
+        *names, *by, as_measure(rev).alias("revenue"), as_measure(prv).alias("prev_year_revenue"),
         pct0(rev - prv, prv).alias("yoy_growth_pct"),
-    ).orderBy("year", "month")
+    ).orderBy(*names, *by)
 
 
 def revenue_to_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
