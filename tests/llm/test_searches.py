@@ -66,3 +66,15 @@ def test_search_of_an_empty_corpus(spark, workdir):
     search.write_index(docs, f"{workdir}/none")
     queries = spark.createDataFrame([(1, "a")], "query_id long, text string")
     assert search.search(spark.read.parquet(f"{workdir}/none"), queries).collect() == []
+
+
+def test_every_twentieth_document_is_searched(spark, workdir):
+    rnd = random.Random(4)
+    texts = {i: " ".join(rnd.choices([f"w{j}" for j in range(200)], k=40)) for i in range(90)}
+    texts[77] = texts[40]  # a copy: ties go to the smaller id
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{workdir}/corpus/documents.parquet")
+    found = {}
+    for r in search.similar_documents_job(spark, f"{workdir}/corpus").orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r.doc_id, r.score))
+    assert sorted(found) == [0, 20, 40, 60, 80] and all(len(f) == 10 and f[0][0] == q for q, f in found.items())
+    assert found[40][1] == (77, found[40][0][1])
