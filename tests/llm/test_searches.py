@@ -78,3 +78,10 @@ def test_every_twentieth_document_is_searched(spark, workdir):
         found.setdefault(r.query_id, []).append((r.doc_id, r.score))
     assert sorted(found) == [0, 20, 40, 60, 80] and all(len(f) == 10 and f[0][0] == q for q, f in found.items())
     assert found[40][1] == (77, found[40][0][1])
+
+
+def test_queries_that_share_an_id_are_each_searched(spark, workdir):
+    search.write_index(spark.createDataFrame([(1, "a b"), (2, "b c"), (3, "d")], "doc_id long, text string"), f"{workdir}/shared")
+    queries = spark.createDataFrame([(7, "a"), (7, "c"), (None, "d"), (None, "a")], "query_id long, text string")
+    rows = search.search(spark.read.parquet(f"{workdir}/shared"), queries).collect()
+    assert sorted((r.query_id or 0, r.rank, r.doc_id) for r in rows) == [(0, 1, 1), (0, 1, 3), (7, 1, 1), (7, 1, 2)]
