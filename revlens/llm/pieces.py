@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from revlens.llm import read
 from revlens.llm.text import Lookup, WordIds, blocks, gather, lists
@@ -164,9 +165,10 @@ def _words(text: str | None) -> list[str]:
     return (_SPACE + text.replace(" ", f" {_SPACE}")).split(" ")
 
 
-def encode(docs: DataFrame, model_path: str) -> DataFrame:
+def encode(docs: DataFrame, model_path: str, carried: tuple[str, ...] = ()) -> DataFrame:
     """(doc_id, ids) per row of ``docs``: the ids of the whole text and the model's end id.
 
+    Columns named in ``carried`` stay beside them, between doc_id and ids.
     Null and empty texts have the end id alone. ``model_path`` is read where
     the tasks run, so it has to be in the same place on every executor.
     """
@@ -175,14 +177,15 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
         model = PieceModel(model_path)
         known = WordIds(model.encode_words, _words, model.end)
         for batch in batches:
-            docs_, texts = batch.columns
+            *kept, texts = batch.columns
             for start, stop in blocks(texts):
                 ids, counts = known.encode(texts.slice(start, stop - start).to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [docs_.slice(start, stop - start), lists(ids.astype(np.int32), counts)], ["doc_id", "ids"])
+                    [*(c.slice(start, stop - start) for c in kept), lists(ids.astype(np.int32), counts)], ["doc_id", *carried, "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, ids array<int>")
+    kept = docs.select(F.col("doc_id").cast("long"), *carried)
+    return docs.select(F.col("doc_id").cast("long"), *carried, F.col("text").cast("string")).mapInArrow(
+        run, StructType([*kept.schema, StructField("ids", ArrayType(IntegerType()))]))
 
 
 def decode_ids(surface: list[bytes], ids: np.ndarray) -> str:

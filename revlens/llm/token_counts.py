@@ -22,9 +22,9 @@ GROUP = ["source", "lang", "tokenizer"]
 _SUMS = "source string, lang string, tokenizer string, documents long, tokens long"
 
 
-def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
-    """(doc_id, tokens) per row of ``docs``: piece ids of the whole text, without an end id."""
-    return encode(docs, model_path).select("doc_id", (F.size("ids") - 1).cast("long").alias("tokens"))
+def count_tokens(docs: DataFrame, model_path: str, carried: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, tokens) per row of ``docs``, with the ``carried`` columns: piece ids of the whole text, without an end id."""
+    return encode(docs, model_path, carried).select("doc_id", *carried, (F.size("ids") - 1).cast("long").alias("tokens"))
 
 
 def signed(changes: DataFrame) -> DataFrame:
