@@ -32,7 +32,7 @@ from revlens.llm.text import Powers, SpanHash, blocks, mix, split_words
 
 ORDER = 2
 STRENGTH = 500.0
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 _END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, in place of a word's hash
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
