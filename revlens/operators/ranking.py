@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revlens.operators.aggregates import checkpointed
+
 _BUCKET = "_rank_bucket"
 _LOCAL = "_rank_local"
 _OFFSET = "_rank_offset"
@@ -95,6 +97,21 @@ def rank_by(df: DataFrame, key: str, out: str = "rank", descending: bool = True,
     )
 
 
+def number_rows(df: DataFrame, key: str, out: str) -> DataFrame:
+    """Add ``out`` = 1, 2, 3... in ascending order of ``key``; ``df`` is computed now, once.
+
+    Rows are dealt by ranges of the key and sorted there, so a row's number is
+    its place in its partition after the rows of all earlier partitions.
+    """
+    placed = checkpointed(df.repartitionByRange(key).sortWithinPartitions(key).withColumn(
+        _LOCAL, F.monotonically_increasing_id()))
+    part = F.shiftright(_LOCAL, 33)  # the upper bits of the id are the partition's number
+    sizes = placed.groupBy(part.alias(_BUCKET)).agg(F.count(F.lit(1)).alias(_COUNT))
+    offsets = F.broadcast(_offsets(sizes, descending=False))
+    return placed.withColumn(_BUCKET, part).join(offsets, _BUCKET).withColumn(
+        out, F.col(_OFFSET) + F.col(_LOCAL).bitwiseAND(F.lit((1 << 33) - 1)) + 1).drop(_BUCKET, _LOCAL, _OFFSET)
+
+
 def _order_surrogate(c: Column, dtype: T.DataType) -> Column:
     """A number whose order follows ``c``'s order; null stays null.
 

@@ -1,35 +1,28 @@
 """Order intake: bulk appends with defaults, and order creation from requests.
 
 New ids continue after the current maximum in a caller-chosen order (ascending
-request id). Positions come from ``position_by`` over quantile buckets of the
-ids, so numbering a batch never funnels it through one task, and the result
-does not depend on how the batch happens to be partitioned.
+request id). Numbering deals the rows by ranges of that order, so no task gets
+them all, and the result doesn't depend on how the batch was partitioned.
 
 Requests are validated before anything is created: a request yields both a
-header and a line, or one reject with a reason. A batch appends its headers and
-its lines to tables of new orders and of new lines, and then its outcomes.
-Readers (``with_created_orders``) take only batches whose outcomes are there, so
-headers and lines become visible together. Request ids already in the outcome
-table are skipped, so a rerun never applies a request twice.
+header and a line, or one reject with a reason. A batch adds its headers, its
+lines and its outcomes to three tables that are published together
+(``revlens.sources.published``), so readers find all of them or none. Request
+ids that have an outcome are skipped, so a rerun never applies a request twice.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from revlens.operators.aggregates import attach_totals
+from revlens.operators.aggregates import attach_totals, checkpointed
 from revlens.operators.joins import maybe_broadcast
-from revlens.operators.ranking import position_by, quantile_bucket
-from revlens.session import output_root, shared_dir
+from revlens.operators.ranking import number_rows
+from revlens.session import output_root
 from revlens.sources import schemas
-from revlens.sources.model import SalesModel
-from revlens.sources.files import read_or_none
-from revlens.streaming.state_tables import overwrite_partitions
+from revlens.sources.model import SalesModel, table_path
+from revlens.sources.published import PublishedTables
 
 PENDING = "Pending"
 
@@ -49,8 +42,7 @@ OUTCOME_COLUMNS = [
 def number_after(df: DataFrame, order_key: str, base: DataFrame, base_col: str, out: str) -> DataFrame:
     """Add ``out`` = max(``base_col`` of ``base``, or 0) + 1-based position of ``order_key`` ascending."""
     start = base.agg(F.coalesce(F.max(base_col), F.lit(0)).alias("_base"))
-    ranked = position_by(df, order_key, out="_pos", descending=False, bucket=quantile_bucket(df, order_key))
-    return attach_totals(ranked, start).withColumn(out, (F.col("_base") + F.col("_pos")).cast("long")).drop(
+    return attach_totals(number_rows(df, order_key, "_pos"), start).withColumn(out, (F.col("_base") + F.col("_pos")).cast("long")).drop(
         "_base", "_pos")
 
 
@@ -116,9 +108,7 @@ def create_orders(m: SalesModel, requests: DataFrame, order_ids_from: DataFrame
     rejected = checked.where(F.col("reject_reason").isNotNull())
     orders_base = order_ids_from if order_ids_from is not None else m.orders
     items_base = item_ids_from if item_ids_from is not None else m.items
-    ranked = position_by(accepted, "request_id", out="_pos", descending=False,
-                         bucket=quantile_bucket(accepted, "request_id"))
-    ranked = attach_totals(ranked, orders_base.agg(F.coalesce(F.max("order_id"), F.lit(0)).alias("_orders")))
+    ranked = attach_totals(number_rows(accepted, "request_id", "_pos"), orders_base.agg(F.coalesce(F.max("order_id"), F.lit(0)).alias("_orders")))
     ranked = attach_totals(ranked, items_base.agg(F.coalesce(F.max("item_id"), F.lit(0)).alias("_items")))
     created = ranked.select(
         "request_id",
@@ -148,63 +138,41 @@ def outcome_lines(outcomes: DataFrame) -> DataFrame:
         "item_id", "order_id", "product_id", "quantity", "unit_price", "discount")
 
 
-def apply_requests(m: SalesModel, requests: DataFrame, out_dir: str, batch_id: str | None = None) -> DataFrame:
-    """Apply a batch of requests once: write its orders, lines and outcomes under ``out_dir``.
+def answer(m: SalesModel, requests: DataFrame, outcomes: DataFrame | None) -> DataFrame:
+    """Outcomes of the requests that have none yet among the stored ``outcomes``, computed once.
 
-    Requests whose id already has an outcome are skipped; new ids continue
-    after both the model's ids and ids created by earlier batches. Returns the
-    outcome table (all batches).
+    New ids continue after both the model's ids and those given before.
     """
-    spark = m.spark
-    path = os.path.join(out_dir, "outcomes")
-    previous = _read_outcomes(spark, path)
     fresh = unique_requests(requests)
     order_base, item_base = m.orders.select("order_id"), m.items.select("item_id")
-    if previous is not None:
-        fresh = fresh.join(previous.select("request_id"), "request_id", "left_anti")
-        order_base = order_base.unionByName(previous.select("order_id"))
-        item_base = item_base.unionByName(previous.select("item_id"))
-    shared_dir(spark)
-    outcomes = create_orders(m, fresh, order_base, item_base).checkpoint()
-    publish(outcomes, out_dir, batch_id or f"batch-{uuid.uuid4().hex[:12]}")
-    stored = _read_outcomes(spark, path)
-    return (outcomes if stored is None else stored).select(*OUTCOME_COLUMNS)
-
-
-def publish(outcomes: DataFrame, out_dir: str, batch_id: str | int) -> None:
-    """Write a batch's headers and lines, and last its outcomes, which make both visible.
-
-    A batch published again, after a stop half way, replaces its own rows only.
-    An empty batch writes nothing. ``outcomes`` is read several times, so it
-    should be checkpointed.
-    """
-    if outcomes.isEmpty():
-        return
-    for table, rows in (("sales_orders", outcome_headers(outcomes)), ("order_items", outcome_lines(outcomes)),
-                        ("outcomes", outcomes.select(*OUTCOME_COLUMNS))):
-        overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), os.path.join(out_dir, table), "batch_id")
+    if outcomes is not None:
+        fresh = fresh.join(outcomes.select("request_id"), "request_id", "left_anti")
+        order_base = order_base.unionByName(outcomes.select("order_id"))
+        item_base = item_base.unionByName(outcomes.select("item_id"))
+    return checkpointed(create_orders(m, fresh, order_base, item_base).select(*OUTCOME_COLUMNS))
+
+
+def apply_requests(m: SalesModel, requests: DataFrame, out_dir: str) -> DataFrame:
+    """Apply a batch of requests once and publish what it creates; return the outcomes of all batches."""
+    tables = PublishedTables(m.spark, out_dir)
+    outcomes = answer(m, requests, tables.read("outcomes"))
+    if not outcomes.isEmpty():
+        tables.add("sales_orders", outcome_headers(outcomes))
+        tables.add("order_items", outcome_lines(outcomes))
+        tables.add("outcomes", outcomes)
+        tables.publish()
+    stored = tables.read("outcomes")
+    return outcomes if stored is None else stored
 
 
 def with_created_orders(m: SalesModel, out_dir: str) -> SalesModel:
-    """The model with the orders and lines that the batches published under ``out_dir`` have added."""
-    outcomes = _read_outcomes(m.spark, os.path.join(out_dir, "outcomes"))
-    if outcomes is None:
-        return m
-    done = outcomes.select("batch_id").distinct()
-    tables = {}
-    for name in ("sales_orders", "order_items"):
-        stored, own = m.table(name), os.path.join(out_dir, name)
-        schema = T.StructType([*stored.schema.fields, outcomes.schema["batch_id"]])
-        added = m.spark.read.schema(schema).parquet(own).join(done, "batch_id", "left_semi")
-        tables[name] = stored.unionByName(added.select(*stored.columns))
-    return m.replace(**tables)
-
-
-def _read_outcomes(spark: SparkSession, path: str) -> DataFrame | None:
-    """The outcome table written by earlier batches, or None before the first batch."""
-    return read_or_none(spark, path)
+    """The model with the orders and lines that batches published under ``out_dir`` have added."""
+    tables = PublishedTables(m.spark, out_dir)
+    added = {name: tables.read(name) for name in ("sales_orders", "order_items")}
+    return m.replace(**{name: m.table(name).unionByName(rows) for name, rows in added.items() if rows is not None})
 
 
 def create_orders_from_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = SalesModel.load(spark, tables_dir)
-    return apply_requests(m, m.requests, output_root(spark, "create_orders_from_requests", tables_dir))
+    feed = table_path(tables_dir, "order_requests")
+    return apply_requests(m, m.requests, output_root(spark, "create_orders_from_requests", tables_dir, [feed]))

@@ -4,20 +4,23 @@ The winning change of an order is the one with the latest ``changed_at``, ties
 to the larger ``change_id``, whatever order the feed delivered them in: a
 ``max`` over a struct of (changed_at, change_id, ...) picks it, aggregated
 map-side, so an order with thousands of changes is still one small group.
+
+Updated headers are kept by month of the order date, each with the time and id
+of the change that it shows. So a feed that arrives late is compared with what
+earlier feeds brought, and only months with a newer change are written.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revlens.operators.aggregates import checkpointed
 from revlens.plans.fact import sales_fact
 from revlens.plans.views import monthly_kpi
 from revlens.session import output_root
-from revlens.sources.model import SalesModel
-from revlens.sources.files import latest_version, read_or_none
+from revlens.sources.model import SalesModel, table_path
+from revlens.sources.published import PublishedTables, month_of
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -56,69 +59,113 @@ def unknown_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"]).join(orders.select("order_id"), "order_id", "left_anti")
 
 
-def merge_status_changes(m: SalesModel, out_dir: str) -> str:
-    """Write the updated order headers and the set-aside changes; return the headers' path.
+def _latest(changed_at: str, change_id: str) -> Column:
+    return F.struct(F.col(changed_at).alias("at"), F.col(change_id).alias("id"))
+
 
-    A feed is applied to the headers as earlier feeds left them, with orders
-    that have come in since. The result is a new version of the table, which
-    counts once it is complete; applying the same feed again changes nothing.
+def merge_changes(m: SalesModel, tables: PublishedTables) -> DataFrame:
+    """Apply the model's feed to the headers kept in ``tables``; return the headers as they are now.
+
+    Headers that the source tables have gained are taken in. Changes for
+    unknown orders are set aside and never applied, also if an order gets that
+    id later.
     """
-    versions = os.path.join(out_dir, "sales_orders")
-    last = latest_version(m.spark, versions)
-    orders = m.orders
-    if last is not None:
-        stored = m.spark.read.parquet(os.path.join(versions, last))
-        orders = stored.unionByName(orders.join(stored.select("order_id"), "order_id", "left_anti"))
-    orders_path = os.path.join(versions, f"{int(last or 0) + 1:09d}")
-    apply_status_changes(orders, m.status_changes).write.mode("overwrite").parquet(orders_path)
-    unknown_order_changes(m.orders, m.status_changes).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "unknown_order_changes"))
-    return orders_path
-
-
-def affected_months(before: DataFrame, after: DataFrame) -> DataFrame:
-    """(year, month) of orders whose status or ship date differs between two header versions."""
-    a = before.select("order_id", F.col("status").alias("s0"), F.col("ship_date").alias("d0"))
-    b = after.select("order_id", "order_date", F.col("status").alias("s1"), F.col("ship_date").alias("d1"))
-    diff = b.join(a, "order_id").where(~F.col("s0").eqNullSafe(F.col("s1")) | ~F.col("d0").eqNullSafe(F.col("d1")))
-    return diff.select(F.year("order_date").alias("year"), F.month("order_date").alias("month")).distinct()
-
-
-def refresh_monthly_kpi(m: SalesModel, updated_orders: DataFrame, kpi_dir: str) -> DataFrame:
-    """Bring a stored monthly KPI table (partitioned by year, month) up to date.
-
-    The first run stores the KPIs of the current headers. Later runs recompute
-    only the months holding an order whose status or ship date changed, and
-    overwrite just those partitions; other months' files are not touched.
+    kept, aside = tables.read("sales_orders"), tables.read("unknown_order_changes")
+    columns = m.orders.columns
+    fresh = m.orders.withColumns({"changed_at": F.lit(None).cast("timestamp"), "change_id": F.lit(None).cast("long"),
+                                  "written": F.lit(False)})
+    orders = fresh
+    if kept is not None:
+        orders = kept.withColumn("written", F.lit(True)).unionByName(fresh.join(kept.select("order_id"), "order_id", "left_anti"))
+    changes = m.status_changes
+    if aside is not None:
+        changes = changes.join(aside.select("change_id"), "change_id", "left_anti")
+    win = latest_changes(changes).select("order_id", *(F.col(c).alias(f"new_{c}") for c in ("status", "ship_date", "changed_at", "change_id")))
+    newer = F.col("new_change_id").isNotNull() & (F.col("change_id").isNull() | (
+        _latest("new_changed_at", "new_change_id") > _latest("changed_at", "change_id")))
+    merged = orders.join(win, "order_id", "left").select(
+        *(c for c in columns if c not in ("ship_date", "status")),
+        F.when(newer, F.coalesce("new_ship_date", "ship_date")).otherwise(F.col("ship_date")).alias("ship_date"),
+        *(F.when(newer, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in ("status", "changed_at", "change_id")),
+        month_of("order_date").alias("stored_month"), (newer | ~F.col("written")).alias("to_write"))
+    months = [r.stored_month for r in merged.where("to_write").select("stored_month").distinct().collect()]
+    if months or kept is None:
+        rows = merged.where(F.col("stored_month").isin(months)).drop("to_write")
+        tables.replace_parts("sales_orders", rows, "stored_month", months)
+    unknown = checkpointed(unknown_order_changes(orders, changes))
+    if aside is None or not unknown.isEmpty():
+        tables.add("unknown_order_changes", unknown)
+    return tables.read("sales_orders").select(*columns)
+
+
+def merge_status_changes(m: SalesModel, out_dir: str) -> DataFrame:
+    """Apply the feed to the headers as earlier feeds left them, publish them, and return them.
+
+    The same feed again changes nothing, and neither does an older change that comes late.
     """
-    spark = m.spark
-    stored = read_or_none(spark, kpi_dir) is not None
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    if not stored:
-        monthly_kpi(sales_fact(m)).write.mode("overwrite").partitionBy("year", "month").parquet(kpi_dir)
-    months = affected_months(m.orders, updated_orders)
-    # One row per calendar month with a change: at most 12 per year of orders.
-    orders_in_months = updated_orders.join(
-        F.broadcast(months), (F.year("order_date") == months["year"]) & (F.month("order_date") == months["month"]),
-        "left_semi")
-    fresh = monthly_kpi(sales_fact(m.replace(sales_orders=orders_in_months)))
-    # Dynamic overwrite replaces exactly the partitions present. A month that lost all its Delivered orders has no
-    # fresh rows, so every changed month also gets a row without figures, which readers leave out.
-    (fresh.unionByName(months, allowMissingColumns=True).write.mode("overwrite").options(**writer_opts)
-     .partitionBy("year", "month").parquet(kpi_dir))
-    return spark.read.parquet(kpi_dir).where("orders is not null")
+    tables = PublishedTables(m.spark, out_dir)
+    headers = merge_changes(m, tables)
+    tables.publish()
+    return headers
+
+
+def order_status_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every status that an order has had: (order_id, valid_from, valid_to, status).
+
+    The first period of an order has its status in ``orders`` and no start, the
+    last has no end. A change to the status that the order already has starts
+    no period. Of changes at the same moment the one with the largest id counts;
+    changes without a status or for unknown orders don't.
+    """
+    events = changes.where("status is not null and changed_at is not null").groupBy("order_id", "changed_at").agg(
+        F.max_by("status", "change_id").alias("status"))
+    rows = events.withColumn("known", F.lit(False)).unionByName(orders.select(
+        "order_id", F.lit(None).cast("timestamp").alias("changed_at"), "status", F.lit(True).alias("known")))
+    in_time = Window.partitionBy("order_id").orderBy(F.col("changed_at").asc_nulls_first())
+    # The header sorts first: without one, the order is unknown.
+    starts = rows.withColumns({"known": F.first("known").over(in_time), "before": F.lag("status").over(in_time)}).where(
+        F.col("known") & (F.col("changed_at").isNull() | ~F.col("before").eqNullSafe(F.col("status"))))
+    return starts.select("order_id", F.col("changed_at").alias("valid_from"), F.lead("changed_at").over(in_time).alias("valid_to"), "status")
+
+
+def status_as_of(history: DataFrame, moment: Column) -> DataFrame:
+    """(order_id, status) as they were at ``moment``, from ``order_status_history``."""
+    started = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)
+    return history.where(started & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))).select("order_id", "status")
+
+
+def refresh_monthly_kpi(m: SalesModel, updated_orders: DataFrame, out_dir: str) -> DataFrame:
+    """Bring a stored monthly KPI table up to date, writing only the months whose figures have changed.
+
+    A month can change through any table: a status, a new order or line, a
+    corrected cost. So the figures come from the whole fact and are compared
+    with the stored ones; the files of months that are the same stay as they are.
+    """
+    tables = PublishedTables(m.spark, out_dir)
+    month = F.format_string("%04d-%02d", "year", "month")
+    now = checkpointed(monthly_kpi(sales_fact(m.replace(sales_orders=updated_orders))))
+    stored = tables.read("monthly_kpi")
+    differing = now if stored is None else now.exceptAll(stored).unionByName(stored.exceptAll(now))
+    months = [r.month for r in differing.select(month.alias("month")).distinct().collect()]
+    if months or stored is None:
+        rows = now.withColumn("stored_month", month).where(F.col("stored_month").isin(months))
+        tables.replace_parts("monthly_kpi", rows, "stored_month", months)
+        tables.publish()
+    return tables.read("monthly_kpi")
 
 
 def apply_order_status_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = SalesModel.load(spark, tables_dir)
-    path = merge_status_changes(m, output_root(spark, "apply_order_status_changes", tables_dir))
-    return spark.read.parquet(path)
+    feed = table_path(tables_dir, "order_status_changes")
+    return merge_status_changes(m, output_root(spark, "apply_order_status_changes", tables_dir, [feed]))
 
 
 def refresh_monthly_kpi_after_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = SalesModel.load(spark, tables_dir)
-    root = output_root(spark, "refresh_monthly_kpi_after_changes", tables_dir)
     updated = apply_status_changes(m.orders, m.status_changes)
-    kpi = refresh_monthly_kpi(m, updated, os.path.join(root, "monthly_kpi"))
-    return kpi.select("year", "month", "month_name", "region_name", "orders", "revenue", "cost", "profit",
-                      "margin_pct")
+    return refresh_monthly_kpi(m, updated, output_root(spark, "refresh_monthly_kpi_after_changes", tables_dir))
+
+
+def order_status_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = SalesModel.load(spark, tables_dir)
+    return order_status_history(m.orders, m.status_changes)

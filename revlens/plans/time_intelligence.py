@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revlens.functions import as_measure, pct0
+from revlens.functions import as_measure, div0, pct0
 from revlens.operators.aggregates import attach_totals, checkpointed
 from revlens.operators.joins import join_groups
 from revlens.plans.fact import calendar
@@ -106,6 +106,30 @@ def yoy_growth_by_period(m: SalesModel, days: DataFrame | None = None, grain: st
     ).orderBy(*names, *by)
 
 
+def executive_summary(m: SalesModel, days: DataFrame | None = None) -> DataFrame:
+    """Revenue, profit, orders and growth over the year before, for every year, quarter and month of the calendar.
+
+    Lines and order headers are summed up per month; quarters and years add
+    these few rows up.
+    """
+    days = days if days is not None else calendar(m)
+    periods = ["year", "quarter", "month"]
+    sold = measure_rows(m).groupBy("year", "month").agg(F.sum("revenue").alias("rev"), F.sum("cost").alias("cst"))
+    placed = m.orders.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
+        F.count_distinct("order_id").alias("orders"))
+    months = days.select(*periods).distinct().join(sold, ["year", "month"], "left").join(placed, ["year", "month"], "left")
+    sums = checkpointed(months.rollup(*periods).agg(
+        F.grouping_id().alias("level"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rev", "cst", "orders"))).where("year is not null"))
+    grain = F.when(F.col("level") == 0, "month").when(F.col("level") == 1, "quarter").otherwise("year")
+    before = sums.select("level", (F.col("year") + 1).alias("year"), "quarter", "month", F.col("rev").alias("prev"))
+    profit, prev = F.col("rev") - F.col("cst"), F.coalesce(F.col("prev"), F.lit(0))
+    return join_groups(sums, before, ["level", *periods]).select(
+        grain.alias("grain"), *periods, as_measure("rev").alias("total_revenue"), as_measure(profit).alias("gross_profit"),
+        pct0(profit, "rev").alias("profit_margin_pct"), F.col("orders").cast("long").alias("total_orders"),
+        div0("rev", "orders").alias("avg_order_value"), as_measure(prev).alias("prev_year_revenue"),
+        pct0(F.col("rev") - prev, prev).alias("yoy_growth_pct")).orderBy(*(F.col(c).asc_nulls_first() for c in periods))
+
+
 def revenue_to_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue_to_date(SalesModel.load(spark, tables_dir))
 
@@ -116,3 +140,7 @@ def mom_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def yoy_growth_by_period_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return yoy_growth_by_period(SalesModel.load(spark, tables_dir))
+
+
+def executive_summary_page_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return executive_summary(SalesModel.load(spark, tables_dir))

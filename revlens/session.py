@@ -11,9 +11,12 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from revlens.sources.files import oldest_file
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -60,31 +63,19 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or folder
 
 
-def output_root(spark: SparkSession, job: str, source: str = "") -> str:
+def output_root(spark: SparkSession, job: str, source: str = "", feeds: Sequence[str] = ()) -> str:
     """Where a job writes its datasets when no folder is given.
 
     ``revlens.output.dir`` wins when set; otherwise a ``revlens`` folder in the
     configured checkpoint folder (Spark's own part of it is new in every
     application, so it can't hold state). Inside it, one folder per job and
     source tables, the same after a restart, so that reruns overwrite or skip.
-    """
-    base = spark.conf.get("revlens.output.dir", None) or f"{shared_dir(spark).rstrip('/').rpartition('/')[0]}/revlens"
-    tag = hashlib.sha1(_identity(spark, source).encode()).hexdigest()[:10] if source else "default"
-    return os.path.join(base, job, tag)
 
-
-def _identity(spark: SparkSession, source: str) -> str:
-    """The tables folder and the first file of each table in it.
-
-    Files added to a table later leave it as it is. Other tables put in the same
-    place change it, so state kept for the old ones isn't used for the new.
+    A job that remembers which rows of its ``feeds`` (paths) it has applied gets
+    a folder for these feeds, known by their oldest file. Rows that are added
+    to a feed and changes to any other table leave it as it is; another feed put
+    in the same place starts afresh.
     """
-    folder = spark._jvm.org.apache.hadoop.fs.Path(source)
-    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    found = [source]
-    for table in fs.listStatus(folder) if fs.exists(folder) else []:
-        files = list(fs.listStatus(table.getPath())) if table.isDirectory() else [table]
-        data = [f for f in files if f.getPath().getName()[0] not in "._"]
-        for f in sorted(data, key=lambda f: f.getPath().getName())[:1]:
-            found.append(f"{table.getPath().getName()} {f.getPath().getName()} {f.getLen()} {f.getModificationTime()}")
-    return "\n".join(sorted(found))
+    base = spark.conf.get("revlens.output.dir", None) or f"{shared_dir(spark).rstrip('/').rpartition('/')[0]}/revlens"
+    known_by = "\n".join([source, *(oldest_file(spark, feed) for feed in feeds)])
+    return os.path.join(base, job, hashlib.sha1(known_by.encode()).hexdigest()[:10] if source else "default")

@@ -61,19 +61,49 @@ def read_fact_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_dataset(spark, path, SALES_FACT, "csv")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists in the file system Spark would read it from."""
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that Spark reads ``path`` from, and the path in its terms."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, target = _file_system(spark, path)
+    return fs.exists(target)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, not a folder of files."""
+    fs, target = _file_system(spark, path)
+    return fs.exists(target) and fs.getFileStatus(target).isFile()
+
+
+def content_version(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, number of files and modification time of a file or folder; changes when its data does."""
+    fs, target = _file_system(spark, path)
+    content = fs.getContentSummary(target)
+    return content.getLength(), content.getFileCount(), fs.getFileStatus(target).getModificationTime()
+
+
+def oldest_file(spark: SparkSession, path: str) -> str:
+    """Name, size and time of the first data file that a table had; empty if there is none.
+
+    Files added later leave it as it is.
+    """
+    fs, target = _file_system(spark, path)
+    if not fs.exists(target):
+        return ""
+    files = [(f.getModificationTime(), f.getPath().getName(), f.getLen()) for f in fs.listStatus(target)]
+    return str(min((f for f in files if f[1][0] not in "._"), default=""))
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """A stored Parquet table, or None before its first write."""
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the entries of a folder that start with ``prefix``."""
+    fs, target = _file_system(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(target) if f.getPath().getName().startswith(prefix))
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
-    """Name of the last completely written version (a subfolder) of the table at ``path``."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
-    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
-    return max((s.getPath().getParent().getName() for s in found or []), default=None)
+    """Name of the last completely written version (a subfolder) of what is kept at ``path``."""
+    fs, marker = _file_system(spark, f"{path}/*/_SUCCESS")
+    return max((s.getPath().getParent().getName() for s in fs.globStatus(marker) or []), default=None)

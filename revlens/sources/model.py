@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.sources import schemas
-from revlens.sources.files import path_exists, read_dataset
+from revlens.sources.files import content_version, path_exists, read_dataset
 
 
 def table_path(folder: str, table: str, fmt: str = "parquet") -> str:
@@ -46,9 +46,7 @@ class SalesModel:
             path = table_path(folder, name, fmt)
             if path_exists(spark, path):
                 frames[name] = read_table(spark, folder, name, fmt)
-                version = _local_version(path)
-                if version is not None:
-                    sources[name] = (path, fmt, *version)
+                sources[name] = (path, fmt, *content_version(spark, path))
         return cls(spark, frames, _sources=sources)
 
     @classmethod
@@ -124,9 +122,9 @@ class SalesModel:
     def row_count(self, name: str) -> int:
         """Row count of a table, an upper bound for any projection or filter of it.
 
-        Parquet answers it from file footers. Counts of tables loaded from local
-        folders are remembered per file version (path, size and modification
-        time), so repeated jobs over unchanged files do not count again.
+        Parquet answers it from file footers. Counts of loaded tables are
+        remembered per version of their files (path, size, number and
+        modification time), so repeated jobs over unchanged files don't count again.
         """
         if name not in self._counts:
             key = self._sources.get(name)
@@ -140,20 +138,3 @@ class SalesModel:
 
 
 _COUNT_CACHE: dict[tuple, int] = {}
-
-
-def _local_version(path: str) -> tuple[int, int] | None:
-    """(total bytes, latest modification time) of a local file or folder; None elsewhere."""
-    if "://" in path and not path.startswith("file:"):
-        return None
-    local = path.removeprefix("file:")
-    if os.path.isfile(local):
-        st = os.stat(local)
-        return st.st_size, st.st_mtime_ns
-    size, latest = 0, 0
-    for root, _, files in os.walk(local):
-        for f in files:
-            st = os.stat(os.path.join(root, f))
-            size, latest = size + st.st_size, max(latest, st.st_mtime_ns)
-    return size, latest
-

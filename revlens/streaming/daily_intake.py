@@ -1,11 +1,9 @@
 """Streaming daily intake by order date: requests, valid requests and their value.
 
-Requests may arrive days after their order date and may be redelivered. The
-stream keeps the distinct requests it has seen, validated and priced, in a
-table partitioned by order date; each micro-batch merges its requests into the
-dates it touches and rewrites those dates' rows of the result, so a date's row
-is updated whenever late requests for it arrive, and a replayed batch changes
-nothing.
+Requests may arrive days after their order date and may be redelivered. Each
+micro-batch adds its requests, validated and priced, to a table of those seen.
+A day's row is summed up from there, so it includes late requests as soon as
+they have arrived and counts each once.
 """
 
 from __future__ import annotations
@@ -16,54 +14,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions import line_revenue, round_amount
-from revlens.plans.intake import validate_requests
+from revlens.plans.intake import unique_requests, validate_requests
 from revlens.session import output_root
 from revlens.sources import schemas
-from revlens.sources.model import SalesModel
-from revlens.streaming.state_tables import (
-    merge_partitions,
-    overwrite_partitions,
-    read_or_none,
-    run_until_caught_up,
-    stream_table,
-)
+from revlens.sources.model import SalesModel, table_path
+from revlens.sources.published import PublishedTables
+from revlens.streaming.feeds import run_until_caught_up, stream_table
 
 
-def daily_handler(m: SalesModel, out_dir: str):
-    seen_path = os.path.join(out_dir, "seen_requests")
-    days_path = os.path.join(out_dir, "daily_intake")
+def _priced(m: SalesModel, requests: DataFrame) -> DataFrame:
+    accepted = F.col("reject_reason").isNull()
+    return validate_requests(m, unique_requests(requests)).select(
+        "request_id", "order_date", accepted.alias("accepted"),
+        F.when(accepted, line_revenue("quantity", "_price", "discount")).alias("value"))
+
 
+def daily_handler(m: SalesModel, out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = validate_requests(m, batch.dropDuplicates(["request_id"]))
-        rows = checked.select(
-            "request_id", "order_date",
-            F.col("reject_reason").isNull().alias("accepted"),
-            F.when(F.col("reject_reason").isNull(), line_revenue("quantity", "_price", "discount")).alias("value"),
-        )
-        merged = merge_partitions(rows, seen_path, "order_date", lambda d: d.dropDuplicates(["request_id"]))
-        per_day = merged.groupBy("order_date").agg(
-            F.count_distinct("request_id").alias("requests"),
-            F.count_if("accepted").alias("accepted"),
-            F.sum("value").alias("value"),
-        )
-        overwrite_partitions(per_day, days_path, "order_date")
+        tables = PublishedTables(m.spark, out_dir, {"seen_requests": unique_requests})
+        tables.add("seen_requests", _priced(m, batch))
+        tables.publish()
 
     return handle
 
 
+def daily_totals(m: SalesModel, out_dir: str) -> DataFrame:
+    """(order_date, requests, accepted, requested_revenue) over all requests seen so far."""
+    seen = PublishedTables(m.spark, out_dir).read("seen_requests")
+    seen = unique_requests(_priced(m, m.requests.limit(0)) if seen is None else seen)
+    return seen.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if("accepted").alias("accepted"),
+        round_amount(F.sum("value")).alias("requested_revenue")).orderBy("order_date")
+
+
 def run_daily_intake(m: SalesModel, requests_folder: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
     stream = stream_table(m.spark, requests_folder, "order_requests", schemas.ORDER_REQUESTS, files_per_batch)
     run_until_caught_up(stream, daily_handler(m, out_dir), os.path.join(out_dir, "_checkpoint"))
-    days = read_or_none(m.spark, os.path.join(out_dir, "daily_intake"))
-    if days is None:
-        return m.spark.createDataFrame([], "order_date date, requests long, accepted long, "
-                                           "requested_revenue decimal(38,2)")
-    return days.select(
-        "order_date", F.col("requests").cast("long"), F.col("accepted").cast("long"),
-        round_amount("value").alias("requested_revenue"),
-    ).orderBy("order_date")
+    return daily_totals(m, out_dir)
 
 
 def stream_daily_intake_by_order_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = SalesModel.load(spark, tables_dir)
-    return run_daily_intake(m, tables_dir, output_root(spark, "stream_daily_intake_by_order_date", tables_dir))
+    feed = table_path(tables_dir, "order_requests")
+    return run_daily_intake(m, tables_dir, output_root(spark, "stream_daily_intake_by_order_date", tables_dir, [feed]))

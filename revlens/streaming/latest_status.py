@@ -1,11 +1,10 @@
 """Streaming upsert of the current status of every order from the change feed.
 
-The current-status table is partitioned by a hash bucket of ``order_id``. A
-micro-batch keeps its valid changes (non-null status, each change id once),
-reads only the buckets its orders fall in, keeps the winning change per order
-(latest ``changed_at``, ties to the larger ``change_id``) and rewrites those
-buckets. The merge is a max over the stored and the new changes, so a late or
-repeated row never replaces a newer change and a replayed batch changes nothing.
+A micro-batch adds the winning change of each of its orders (latest
+``changed_at``, ties to the larger ``change_id``) to a table of changes. An
+order's status is the winner among its rows there, so a late or repeated change
+never replaces a newer one. Now and then the table is written anew with the
+winners alone, which keeps it about as large as the number of orders.
 """
 
 from __future__ import annotations
@@ -13,44 +12,42 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from revlens.plans.status import latest_changes
 from revlens.session import output_root
 from revlens.sources import schemas
-from revlens.streaming.state_tables import merge_partitions, read_or_none, run_until_caught_up, stream_table
+from revlens.sources.model import table_path
+from revlens.sources.published import PublishedTables
+from revlens.streaming.feeds import run_until_caught_up, stream_table
 
-STATUS_COLUMNS = ["order_id", "status", "ship_date", "changed_at", "change_id"]
-DEFAULT_BUCKETS = 64
 
+def _tables(spark: SparkSession, out_dir: str) -> PublishedTables:
+    return PublishedTables(spark, out_dir, {"latest_status": latest_changes})
 
-def _keep_latest(rows: DataFrame) -> DataFrame:
-    best = rows.groupBy("order_id", "bucket").agg(
-        F.max(F.struct("changed_at", "change_id", "status", "ship_date")).alias("w"))
-    return best.select("order_id", "w.status", "w.ship_date", "w.changed_at", "w.change_id", "bucket")
 
-
-def status_handler(table_path: str, buckets: int):
+def status_handler(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(F.col("status").isNotNull()).dropDuplicates(["change_id"])
-        rows = valid.select(*STATUS_COLUMNS, F.pmod(F.xxhash64("order_id"), F.lit(buckets)).alias("bucket"))
-        merge_partitions(_keep_latest(rows), table_path, "bucket", _keep_latest)
+        tables = _tables(batch.sparkSession, out_dir)
+        tables.add("latest_status", latest_changes(batch))
+        tables.publish()
 
     return handle
 
 
-def run_latest_status(spark: SparkSession, changes_folder: str, out_dir: str, buckets: int = DEFAULT_BUCKETS,
-                      files_per_batch: int = 1) -> DataFrame:
-    """Run the status stream over the change files present now; return the current-status table."""
+def current_status(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(order_id, status, ship_date, changed_at, change_id) per order that has had a change."""
+    changes = _tables(spark, out_dir).read("latest_status")
+    return latest_changes(spark.createDataFrame([], schemas.ORDER_STATUS_CHANGES) if changes is None else changes)
+
+
+def run_latest_status(spark: SparkSession, changes_folder: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Run the status stream over the change files present now; return the current status per order."""
     stream = stream_table(spark, changes_folder, "order_status_changes", schemas.ORDER_STATUS_CHANGES,
                           files_per_batch)
-    table_path = os.path.join(out_dir, "latest_status")
-    run_until_caught_up(stream, status_handler(table_path, buckets), os.path.join(out_dir, "_checkpoint"))
-    stored = read_or_none(spark, table_path)
-    if stored is None:
-        return spark.createDataFrame([], "order_id long, status string, ship_date date, changed_at timestamp, "
-                                         "change_id long")
-    return stored.select(*STATUS_COLUMNS)
+    run_until_caught_up(stream, status_handler(out_dir), os.path.join(out_dir, "_checkpoint"))
+    return current_status(spark, out_dir)
 
 
 def stream_latest_order_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_latest_status(spark, tables_dir, output_root(spark, "stream_latest_order_status", tables_dir))
+    feed = table_path(tables_dir, "order_status_changes")
+    return run_latest_status(spark, tables_dir, output_root(spark, "stream_latest_order_status", tables_dir, [feed]))

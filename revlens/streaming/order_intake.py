@@ -1,12 +1,9 @@
 """Streaming order intake: validate requests as they arrive and create orders exactly once.
 
-Each micro-batch's outcomes (new order and line, or a reject with its reason)
-are written under the partition of their batch id: headers, lines, and last the
-``outcomes``, which make both visible (``intake.with_created_orders``).
-Requests already answered by an earlier batch are skipped, and new ids continue
-after every id issued before, so a redelivered request never creates a second
-order. When Spark replays a batch after a failure, the batch rewrites its own
-partition and nothing is applied twice.
+Each micro-batch adds its new orders, lines and outcomes (an order or a reject
+with its reason) and publishes them together. Requests that have an outcome are
+skipped, and new ids continue after every id given before, so neither a
+redelivered request nor a batch that Spark repeats creates a second order.
 """
 
 from __future__ import annotations
@@ -14,51 +11,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from revlens.plans.intake import OUTCOME_COLUMNS, create_orders, publish
-from revlens.session import output_root, shared_dir
+from revlens.plans.intake import apply_requests
+from revlens.session import output_root
 from revlens.sources import schemas
-from revlens.sources.model import SalesModel
-from revlens.streaming.state_tables import overwrite_partitions, read_or_none, run_until_caught_up, stream_table
+from revlens.sources.model import SalesModel, table_path
+from revlens.streaming.feeds import run_until_caught_up, stream_table
 
 
 def intake_handler(m: SalesModel, out_dir: str):
-    """The ``foreachBatch`` function of the intake stream.
-
-    Besides the outcomes, each batch records the largest order and item ids it
-    issued in a small ``issued_ids`` table (one row per batch), so the next
-    batch finds where to continue without scanning earlier outcomes.
-    """
-    spark = m.spark
-    shared_dir(spark)
-    outcomes_path = os.path.join(out_dir, "outcomes")
-    issued_path = os.path.join(out_dir, "issued_ids")
-    # The order and line tables are static while the stream runs: read their maxima once.
-    first_order = m.orders.agg(F.coalesce(F.max("order_id"), F.lit(0))).first()[0]
-    first_item = m.items.agg(F.coalesce(F.max("item_id"), F.lit(0))).first()[0]
+    """The ``foreachBatch`` function of the intake stream."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch
-        order_ids = spark.createDataFrame([(first_order,)], "order_id long")
-        item_ids = spark.createDataFrame([(first_item,)], "item_id long")
-        stored = read_or_none(spark, outcomes_path)
-        if stored is not None:
-            answered = stored.where(F.col("batch_id") < batch_id).select("request_id")
-            fresh = fresh.join(answered, "request_id", "left_anti")
-        issued = read_or_none(spark, issued_path)
-        if issued is not None:
-            earlier = issued.where(F.col("batch_id") < batch_id)
-            order_ids = order_ids.unionByName(earlier.select(F.col("max_order_id").alias("order_id")))
-            item_ids = item_ids.unionByName(earlier.select(F.col("max_item_id").alias("item_id")))
-        outcomes = create_orders(m, fresh, order_ids, item_ids).checkpoint()
-        top = outcomes.agg(
-            F.coalesce(F.max("order_id"), order_ids.agg(F.max("order_id")).scalar()).alias("max_order_id"),
-            F.coalesce(F.max("item_id"), item_ids.agg(F.max("item_id")).scalar()).alias("max_item_id"),
-        ).withColumn("batch_id", F.lit(batch_id))
-        # The ids are on record before the orders can be seen, so no later batch gives them out again.
-        overwrite_partitions(top.checkpoint(eager=True), issued_path, "batch_id")
-        publish(outcomes, out_dir, batch_id)
+        apply_requests(m, batch, out_dir)
 
     return handle
 
@@ -67,12 +32,10 @@ def run_order_intake(m: SalesModel, requests_folder: str, out_dir: str, files_pe
     """Run the intake stream over the request files present now; return all outcomes so far."""
     stream = stream_table(m.spark, requests_folder, "order_requests", schemas.ORDER_REQUESTS, files_per_batch)
     run_until_caught_up(stream, intake_handler(m, out_dir), os.path.join(out_dir, "_checkpoint"))
-    stored = read_or_none(m.spark, os.path.join(out_dir, "outcomes"))
-    if stored is None:
-        return create_orders(m, m.requests.limit(0))
-    return stored.select(*OUTCOME_COLUMNS)
+    return apply_requests(m, m.requests.limit(0), out_dir)
 
 
 def stream_order_intake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = SalesModel.load(spark, tables_dir)
-    return run_order_intake(m, tables_dir, output_root(spark, "stream_order_intake", tables_dir))
+    feed = table_path(tables_dir, "order_requests")
+    return run_order_intake(m, tables_dir, output_root(spark, "stream_order_intake", tables_dir, [feed]))

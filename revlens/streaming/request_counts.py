@@ -1,113 +1,66 @@
 """Streaming counts of incoming order requests per hour of arrival.
 
-Distinct counts cannot be kept by a streaming aggregation, so the stream keeps
-the distinct requests it has seen in a table partitioned by arrival hour (a
-redelivered request is an identical row, so it lands in the same hour and is
-dropped there). An hour's row (requests, customers, units) is emitted once the
-event-time watermark, the latest arrival seen minus the allowed lateness, has
-passed the hour's end; a request that arrives later still is merged in and its
-hour is emitted again with the corrected counts. Nothing is dropped as late.
-When a run has processed everything available, the hours still open are
-emitted as well.
+Distinct counts can't be kept by a streaming aggregation, so each micro-batch
+adds its requests to a table of those seen, and an hour's row (requests,
+customers, units) is counted from there. It is emitted once the watermark, the
+latest arrival seen minus the allowed lateness, has passed the hour's end. A
+request that arrives later still belongs to the table too, and its hour's row
+is corrected. Nothing is dropped as late.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.operators.aggregates import attach_totals
+from revlens.plans.intake import unique_requests
 from revlens.session import output_root
 from revlens.sources import schemas
-from revlens.streaming.state_tables import (
-    merge_partitions,
-    overwrite_partitions,
-    read_or_none,
-    run_until_caught_up,
-    stream_table,
-)
+from revlens.sources.model import table_path
+from revlens.sources.published import PublishedTables
+from revlens.streaming.feeds import run_until_caught_up, stream_table
 
 HOUR = 3600
 DEFAULT_LATENESS_SECONDS = HOUR
 
 
-def _hour_counts(seen: DataFrame) -> DataFrame:
-    return seen.groupBy("day", "hour").agg(
-        F.count_distinct("request_id").alias("requests"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
-    )
-
-
-def _watermark(spark: SparkSession, progress_path: str, lateness: int, batches: Column | None = None) -> int | None:
-    """Latest arrival less the allowed lateness, over all recorded batches or those that ``batches`` holds for."""
-    progress = read_or_none(spark, progress_path)
-    if progress is None:
-        return None
-    latest = (progress if batches is None else progress.where(batches)).agg(F.max("max_arrival")).first()[0]
-    return None if latest is None else int(latest) - lateness
-
-
-def _emit_days(spark: SparkSession, out_dir: str, days: list[int], mark: int | None) -> None:
-    """Rewrite the result rows of whole days: their hours closed by ``mark`` (all hours if None)."""
-    if not days:
-        return
-    seen = spark.read.parquet(os.path.join(out_dir, "seen_requests")).where(F.col("day").isin(days))
-    if mark is not None:
-        seen = seen.where((F.col("hour") + 1) * HOUR <= mark)
-    overwrite_partitions(_hour_counts(seen), os.path.join(out_dir, "hourly_counts"), "day")
-
-
-def hourly_handler(out_dir: str, lateness: int = DEFAULT_LATENESS_SECONDS):
-    seen_path = os.path.join(out_dir, "seen_requests")
-    progress_path = os.path.join(out_dir, "progress")
-
+def hourly_handler(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # A replayed batch has left its own progress behind: what it closes is due again all the same.
-        before = _watermark(spark, progress_path, lateness, F.col("batch_id") < batch_id)
-        hour = F.floor(F.unix_seconds("received_at") / HOUR).cast("long")
-        rows = batch.select(
-            "request_id", "customer_id", "quantity", hour.alias("hour"),
-            F.floor(hour / 24).cast("long").alias("day"),
-        ).dropDuplicates(["request_id"])
-        merged = merge_partitions(rows, seen_path, "day", lambda d: d.dropDuplicates(["request_id"]))
-        arrivals = batch.agg(F.max(F.unix_seconds("received_at")).alias("max_arrival"))
-        overwrite_partitions(arrivals.withColumn("batch_id", F.lit(batch_id)), progress_path, "batch_id")
-        after = _watermark(spark, progress_path, lateness)
-        if after is None:
-            return
-        touched = [r[0] for r in merged.select("hour").distinct().collect()]
-        newly_closed = [] if before is None else list(range(before // HOUR, after // HOUR + 1))
-        due = {h for h in touched + newly_closed if (h + 1) * HOUR <= after}
-        _emit_days(spark, out_dir, sorted({h // 24 for h in due}), after)
+        tables = PublishedTables(batch.sparkSession, out_dir, {"seen_requests": unique_requests})
+        tables.add("seen_requests", unique_requests(batch).select("request_id", "customer_id", "quantity", "received_at"))
+        tables.publish()
 
     return handle
 
 
-def flush_open_hours(spark: SparkSession, out_dir: str, lateness: int = DEFAULT_LATENESS_SECONDS) -> None:
-    """Emit the hours the watermark has not closed yet (at the end of the available input)."""
-    seen = read_or_none(spark, os.path.join(out_dir, "seen_requests"))
-    mark = _watermark(spark, os.path.join(out_dir, "progress"), lateness)
-    if seen is None or mark is None:
-        return
-    open_days = [r[0] for r in seen.where((F.col("hour") + 1) * HOUR > mark).select("day").distinct().collect()]
-    _emit_days(spark, out_dir, sorted(open_days), None)
+def hourly_counts(spark: SparkSession, out_dir: str, lateness: int | None = DEFAULT_LATENESS_SECONDS) -> DataFrame:
+    """(window_start, window_end, requests, customers, units) of the hours that the watermark has passed.
+
+    With ``lateness`` None, of all hours: for when no more requests will come.
+    """
+    seen = PublishedTables(spark, out_dir).read("seen_requests")
+    seen = spark.createDataFrame([], schemas.ORDER_REQUESTS) if seen is None else seen
+    start = F.floor(F.unix_seconds("received_at") / HOUR) * HOUR
+    hours = unique_requests(seen).groupBy(start.alias("start")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_distinct("customer_id").alias("customers"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"))
+    if lateness is not None:
+        hours = attach_totals(hours, seen.agg(F.unix_seconds(F.max("received_at")).alias("latest"))).where(
+            F.col("start") + HOUR <= F.col("latest") - lateness)
+    return hours.select(F.timestamp_seconds("start").alias("window_start"), F.timestamp_seconds(F.col("start") + HOUR).alias("window_end"),
+                        "requests", "customers", "units").orderBy("window_start")
 
 
-def run_hourly_counts(spark: SparkSession, requests_folder: str, out_dir: str, files_per_batch: int = 1,
-                      lateness: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
+def run_hourly_counts(spark: SparkSession, requests_folder: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Run the stream over the request files present now, and count all hours, as if no more were to come."""
     stream = stream_table(spark, requests_folder, "order_requests", schemas.ORDER_REQUESTS, files_per_batch)
-    run_until_caught_up(stream, hourly_handler(out_dir, lateness), os.path.join(out_dir, "_checkpoint"))
-    flush_open_hours(spark, out_dir, lateness)
-    counts = spark.read.parquet(os.path.join(out_dir, "hourly_counts"))
-    return counts.select(
-        F.timestamp_seconds(F.col("hour") * HOUR).alias("window_start"),
-        F.timestamp_seconds((F.col("hour") + 1) * HOUR).alias("window_end"),
-        "requests", "customers", "units",
-    ).orderBy("window_start")
+    run_until_caught_up(stream, hourly_handler(out_dir), os.path.join(out_dir, "_checkpoint"))
+    return hourly_counts(spark, out_dir, None)
 
 
 def stream_hourly_request_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_hourly_counts(spark, tables_dir, output_root(spark, "stream_hourly_request_counts", tables_dir))
+    feed = table_path(tables_dir, "order_requests")
+    return run_hourly_counts(spark, tables_dir, output_root(spark, "stream_hourly_request_counts", tables_dir, [feed]))

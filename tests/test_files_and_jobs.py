@@ -12,6 +12,7 @@ from revlens.plans import fact, intake, jobs, quality, status, views
 from revlens.sources import schemas
 from revlens.sources.files import read_dataset, read_fact_csv, write_dataset
 from revlens.sources.model import SalesModel
+from revlens.sources.published import PublishedTables
 from tests.builders import D, base_tables, build_model, day
 
 
@@ -119,23 +120,31 @@ def test_status_merge_takes_latest_change_and_is_idempotent(spark):
 
 
 def test_kpi_refresh_rewrites_only_changed_months(spark, odd_model, workdir):
-    kpi_dir = os.path.join(workdir, "kpi")
-    status.refresh_monthly_kpi(odd_model, odd_model.orders, kpi_dir)
-    stamps = {}
-    for root, _, files in os.walk(kpi_dir):
-        for name in files:
-            if name.endswith(".parquet"):
-                stamps[os.path.join(root, name)] = os.path.getmtime(os.path.join(root, name))
+    status.refresh_monthly_kpi(odd_model, odd_model.orders, workdir)
+
+    def files():
+        rows = PublishedTables(spark, workdir).read("monthly_kpi").select("year", "month", F.input_file_name().alias("file"))
+        return {f"{r.year}-{r.month:02d}": r.file for r in rows.distinct().collect()}
+
+    def check(model, updated):
+        refreshed = status.refresh_monthly_kpi(model, updated, workdir)
+        want = views.monthly_kpi(fact.sales_fact(model.replace(sales_orders=updated)))
+        assert sorted(refreshed.select(*want.columns).collect()) == sorted(want.collect())
+
+    before = files()
     march = odd_model.orders.where(F.col("order_date").between(F.lit(dt.date(2023, 3, 1)), F.lit(dt.date(2023, 3, 31))))
     changes = odd_model.status_changes.join(march.select("order_id"), "order_id", "left_semi")
     updated = status.apply_status_changes(odd_model.orders, changes)
-    refreshed = status.refresh_monthly_kpi(odd_model, updated, kpi_dir)
-    want = views.monthly_kpi(fact.sales_fact(odd_model.replace(sales_orders=updated)))
-    assert sorted(refreshed.select(*want.columns).collect()) == sorted(want.collect())
-    months = {(r.year, r.month) for r in status.affected_months(odd_model.orders, updated).collect()}
-    untouched = [p for p in stamps if not any(f"year={y}/month={mo}/" in p for y, mo in months)]
-    assert months == {(2023, 3)} and untouched
-    assert all(os.path.exists(p) and os.path.getmtime(p) == stamps[p] for p in untouched)
+    check(odd_model, updated)
+    after = files()
+    assert {m for m in before if before[m] != after.get(m)} == {"2023-03"}
+    # An order that comes in with a line, and a corrected cost, change their months too.
+    new_order = updated.where("status = 'Delivered'").limit(1).select(
+        F.lit(10**9).alias("order_id"), "customer_id", F.lit(None).alias("rep_id"), F.lit(dt.date(2023, 5, 5)).alias("order_date"),
+        "ship_date", "status")
+    check(odd_model, updated.unionByName(new_order.withColumn("rep_id", F.lit(odd_model.reps.first()["rep_id"]))))
+    costly = odd_model.products.withColumn("unit_cost", F.col("unit_cost") + 1)
+    check(odd_model.replace(products=costly), updated)
 
 
 def test_quarantine_splits_every_line_once(spark, odd_model, workdir):

@@ -13,13 +13,19 @@ import tempfile
 import pytest
 
 from revlens.plans import (
+    baskets,
+    cleaning,
     core,
+    customers,
     fact,
+    growth,
     intake,
     jobs,
     measures,
+    nightly,
     quality,
     reports,
+    star,
     status,
     summaries,
     time_intelligence,
@@ -113,7 +119,16 @@ QUERIES = {
     "excel_report_datasets": lambda m: jobs.excel_report_datasets(m, _scratch()),
     "chart_datasets": lambda m: jobs.chart_datasets(m, _scratch()),
     "refresh_monthly_kpi_after_changes": lambda m: status.refresh_monthly_kpi(
-        m, status.apply_status_changes(m.orders, m.status_changes), os.path.join(_scratch(), "kpi")),
+        m, status.apply_status_changes(m.orders, m.status_changes), _scratch()),
+    "order_status_history": lambda m: status.order_status_history(m.orders, m.status_changes),
+    "nightly_sales_refresh": lambda m: nightly.refresh(m, _scratch()),
+    "frequently_bought_together": baskets.bought_together,
+    "customer_cohort_retention": customers.cohort_retention,
+    "merge_duplicate_customers": lambda m: customers.merge_duplicate_customers(m, _scratch()),
+    "standardise_sales_tables": lambda m: cleaning.standardise_sales_tables(m, _scratch()),
+    "executive_summary_page": time_intelligence.executive_summary,
+    "publish_star_schema": lambda m: star.publish_star_schema(m, _scratch()),
+    "revenue_growth_drivers": growth.growth_drivers,
 }
 
 

@@ -42,9 +42,9 @@ def test_status_stream_restarts_without_loss_or_repeats(spark, odd_model, odd_du
     parts = _split_feed(changes, os.path.join(workdir, "parts"), "order_status_changes", 4, "changed_at")
     feed, out = os.path.join(workdir, "feed"), os.path.join(workdir, "out")
     _stage(spark, parts, feed, "order_status_changes", 2)
-    latest_status.run_latest_status(spark, feed, out, buckets=8)
+    latest_status.run_latest_status(spark, feed, out)
     _stage(spark, parts, feed, "order_status_changes", 4)
-    final = latest_status.run_latest_status(spark, feed, out, buckets=8)
+    final = latest_status.run_latest_status(spark, feed, out)
     assert_same_rows(final, odd_duck, reference_sql("stream_latest_order_status"))
     assert sorted(final.collect()) == sorted(status.latest_changes(odd_model.status_changes).collect())
 
