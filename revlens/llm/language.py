@@ -3,9 +3,9 @@
 Each language has a probability for every piece of a fixed public vocabulary,
 learned by counting where the pieces occur in its texts. A word's probability
 in a language is the sum over all ways to cut it into pieces, found by a
-forward pass over its characters. So a score doesn't hang on one choice of
-cuts, as it would with a tokenizer. A text's probability is the product over
-its words.
+forward pass over its characters, rescaled on the way so that no word is too
+long for it. So a score doesn't hang on one choice of cuts, as it would with a
+tokenizer. A text's probability is the product over its words.
 
 Words repeat, so each is scored once per task. Learning is a count per
 language and piece: what reaches the driver is bounded by the vocabulary size
@@ -28,16 +28,16 @@ from revlens.llm.pieces import model_file
 from revlens.llm.quality import held_out
 from revlens.llm.text import Lookup, Numbered, Powers, SpanHash, blocks
 
-PIECE_CHARS = 5
-STRETCH = 24
 _BLOCK = 8 << 20
 _WORDS_HELD = 1_000_000
-_LETTER = re.compile(r"[^\W\d_]")
+_WORDS_AT_ONCE = 50_000
+_RESCALED_EVERY = 4
+_COMMON_LETTER = re.compile("[a-zA-Z]")
 _START = "▁"
 
 
 class Pieces:
-    """The lower-case pieces of a SentencePiece vocabulary up to ``PIECE_CHARS`` characters, found by hash."""
+    """The lower-case pieces of a SentencePiece vocabulary, found by hash. ``longest`` is in characters."""
 
     def __init__(self, path: str) -> None:
         import sentencepiece
@@ -45,8 +45,8 @@ class Pieces:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         texts = (model.id_to_piece(i) for i in range(model.get_piece_size())
                  if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
-        self.texts = sorted({t for t in texts if len(t) <= PIECE_CHARS and t == t.lower()})
-        self.size = len(self.texts)
+        self.texts = sorted({t for t in texts if t == t.lower()})
+        self.size, self.longest = len(self.texts), max(map(len, self.texts))
         self._powers = Powers()
         codes, bounds = _codes(self.texts)
         hashes = SpanHash(codes, self._powers).of(bounds[:-1], bounds[1:])
@@ -73,7 +73,7 @@ def _count_pieces(pieces: Pieces, words: list[str], weights: np.ndarray) -> np.n
     owner = np.repeat(np.arange(len(words)), np.diff(bounds))
     place = np.arange(len(codes)) - bounds[owner]
     total = np.zeros((len(weights), pieces.size))
-    for length in range(1, PIECE_CHARS + 1):
+    for length in range(1, pieces.longest + 1):
         at = np.flatnonzero(place >= length - 1)
         found = pieces.ending_at(codes, at + 1, length)
         at, found = at[found >= 0], found[found >= 0]
@@ -90,36 +90,49 @@ class LanguageModel:
     probabilities: np.ndarray
 
     def words(self, pieces: Pieces, words: list[str]) -> np.ndarray:
-        """Log probability of each word in each language, summed over its segmentations.
+        """Log probability of each word in each language, summed over all its segmentations."""
+        parts = [self._forward(pieces, words[at:at + _WORDS_AT_ONCE]) for at in range(0, len(words), _WORDS_AT_ONCE)]
+        return np.concatenate(parts) if parts else np.zeros((0, len(self.languages)))
 
-        A word longer than ``STRETCH`` characters is taken in stretches of that length.
-        """
+    def _forward(self, pieces: Pieces, words: list[str]) -> np.ndarray:
         codes, bounds = pieces.load(words)
         sizes = np.diff(bounds)
-        parts = -(-sizes // STRETCH)
-        owner = np.repeat(np.arange(len(words)), parts)
-        starts = bounds[owner] + STRETCH * (np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts))
-        ends = np.minimum(starts + STRETCH, bounds[owner + 1])
-        order = np.argsort(starts - ends, kind="stable")  # long ones first, so those still open are a prefix
-        starts, lengths = starts[order], (ends - starts)[order]
-        forward = np.zeros((STRETCH + 1, len(order), len(self.languages)))
-        forward[0] = 1
-        total = np.zeros((len(order), len(self.languages)))
-        for at in range(1, STRETCH + 1):
-            still = int(np.searchsorted(-lengths, -at, side="right"))
-            if not still:
-                break
-            for length in range(1, min(at, PIECE_CHARS) + 1):
-                found = pieces.ending_at(codes, starts[:still] + at, length)
-                hit = np.flatnonzero((found >= 0) | (length == 1))
-                forward[at, hit] += forward[at - length, hit] * self.probabilities[found[hit]]
-            closed = int(np.searchsorted(-lengths, -at, side="left"))
-            total[closed:still] = np.log(forward[at, closed:still])
-        out = np.zeros((len(words), len(self.languages)))
-        np.add.at(out, owner[order], total)
+        place = np.arange(len(codes)) - np.repeat(bounds[:-1], sizes)
+        # chance[ending[l - 1, i]] is that of the piece of l characters that ends at character i: 0 if there is none.
+        chance = np.vstack([self.probabilities, np.zeros(len(self.languages))])
+        ending = np.full((pieces.longest, len(codes)), pieces.size + 1, np.int32)
+        ending[0] = pieces.size
+        for length, own in enumerate(ending, 1):
+            at = np.flatnonzero(place >= length - 1)
+            found = pieces.ending_at(codes, at + 1, length)
+            own[at[found >= 0]] = found[found >= 0]
+
+        order = np.argsort(-sizes, kind="stable")  # long ones first, so those still open are a prefix
+        starts, sizes = bounds[:-1][order], sizes[order]
+        still = np.searchsorted(-sizes, -np.arange(int(sizes.max(initial=0)) + 1), side="left")
+        # The sums for the last characters, newest first, each divided by exp(scale).
+        before = np.zeros((pieces.longest, len(order), len(self.languages)))
+        before[-1] = 1
+        newest, scale, total = pieces.longest - 1, np.zeros((len(order), len(self.languages))), np.zeros((len(order), len(self.languages)))
+        for at, reading in enumerate(still[:-1].tolist()):
+            rows = (newest + np.arange(pieces.longest)) % pieces.longest
+            sums = np.einsum("lwk,lwk->wk", before[rows, :reading], chance[ending[:, starts[:reading] + at]])
+            newest = (newest - 1) % pieces.longest
+            before[newest, :reading] = sums
+            done = slice(int(still[at + 1]), reading)
+            total[done] = np.log(sums[done]) + scale[done]
+            if at % _RESCALED_EVERY == _RESCALED_EVERY - 1:
+                scale[:reading] += np.log(sums)
+                before[:, :reading] /= sums
+        out = np.empty_like(total)
+        out[order] = total
         return out
 
 
+def has_letter(text: str | None) -> bool:
+    return bool(text) and bool(_COMMON_LETTER.search(text) or any(map(str.isalpha, text)))
+
+
 def _words_of(text: str | None) -> list[str]:
     return (_START + (text or "").lower().replace(" ", f" {_START}")).split()
 
@@ -173,7 +186,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, model_path: str) -> D
                     numbers.clear()
                 before = len(numbers)
                 rows = texts.slice(start, stop - start).to_pylist()
-                lettered = [bool(model and t and _LETTER.search(t)) for t in rows]
+                lettered = [model is not None and has_letter(t) for t in rows]
                 names, scores = ["und"] * len(rows), np.zeros(len(rows))
                 found = [numbers.of(_words_of(t)) for t, ok in zip(rows, lettered) if ok]
                 if found:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import zlib
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -215,30 +217,34 @@ def test_language_of_documents_the_model_has_not_seen(spark):
              "fr": "la maison de pierre et une lumière du matin".split()}
     rnd = random.Random(4)
     rows = [(i, " ".join(rnd.choices(words[lang], k=12)), lang, "a") for i, lang in enumerate(list(words) * 30)]
-    docs = table(spark, [*rows, (500, None, "en", "a"), (501, "12 34 !", "en", "a"), (502, "the " * 9 + "x" * 999, None, "a")])
+    docs = table(spark, [*rows, (500, None, "en", "a"), (501, "12 34 !", "en", "a"), (502, "the " * 9 + "x" * 999, None, "a"),
+                         (503, "² ½ Ⅷ _ 日", None, "a"), (504, "² ½ Ⅷ _ ٣", None, "a")])
     path = pieces.model_file()
     model = language.fit(docs.where("doc_id < 60"), path)
     found = {r.doc_id: (r.lang_pred, r.score) for r in language.identify(docs, model, path).collect()}
     assert all(found[i][0] == lang for i, _, lang, _ in rows[60:])
-    assert found[500] == found[501] == ("und", 0.0) and found[502][0] == "en"
+    assert found[500] == found[501] == found[504] == ("und", 0.0) and found[502][0] == "en" and found[503][0] != "und"
     assert language.fit(docs.where("false"), path) is None
     assert {r.lang_pred for r in language.identify(docs, None, path).collect()} == {"und"}
 
 
 def test_a_word_counts_all_its_segmentations():
     found = language.Pieces(pieces.model_file())
-    chance = np.random.default_rng(0).random((found.size + 1, 2)) / 100
     number = {t: i for i, t in enumerate(found.texts)}
-
-    def total(word):
-        sums = [np.ones(2)]
-        for end in range(1, len(word) + 1):
-            parts = ((start, word[start:end]) for start in range(max(0, end - language.PIECE_CHARS), end))
-            sums.append(sum((sums[s] * chance[number.get(p, -1)] for s, p in parts if p in number or len(p) == 1), np.zeros(2)))
-        return np.log(sums[-1])
-
-    words = ["▁the", "▁river", "▁𠀀a", "▁", "stone's"]
-    assert np.allclose(language.LanguageModel(["a", "b"], chance).words(found, words), [total(w) for w in words])
+    words = ["▁the", "▁river", "▁𠀀a", "▁", "stone's", "▁international", "▁" + "counterrevolutionaries" * 3, "日本" * 40, "a" * 500]
+    for corpus in (1e2, 1e13):  # in a large corpus, a character outside the vocabulary is very unlikely
+        chance = np.random.default_rng(0).random((found.size + 1, 2)) / 100
+        chance[-1] = 0.01 / corpus
+
+        def total(word):
+            sums = [(Fraction(1), Fraction(1))]
+            for end in range(1, len(word) + 1):
+                parts = ((start, word[start:end]) for start in range(max(0, end - found.longest), end))
+                rows = [(sums[s], chance[number.get(p, -1)]) for s, p in parts if p in number or len(p) == 1]
+                sums.append(tuple(sum(a[k] * Fraction(b[k]) for a, b in rows) for k in range(2)))
+            return [math.log(s.numerator) - math.log(s.denominator) for s in sums[-1]]
+
+        assert np.allclose(language.LanguageModel(["a", "b"], chance).words(found, words), [total(w) for w in words], rtol=1e-10)
 
 
 def test_token_totals_follow_changes_and_repeated_commits(spark, workdir):
