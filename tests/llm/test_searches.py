@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from revlens.llm import nearest, search
 
@@ -85,3 +86,26 @@ def test_queries_that_share_an_id_are_each_searched(spark, workdir):
     queries = spark.createDataFrame([(7, "a"), (7, "c"), (None, "d"), (None, "a")], "query_id long, text string")
     rows = search.search(spark.read.parquet(f"{workdir}/shared"), queries).collect()
     assert sorted((r.query_id or 0, r.rank, r.doc_id) for r in rows) == [(0, 1, 1), (0, 1, 3), (7, 1, 1), (7, 1, 2)]
+
+
+def test_blocks_that_cannot_reach_the_best_are_passed_over(spark, workdir):
+    rnd = random.Random(3)
+    # Texts in two languages made up for the test, so that a text of one has little to find in the other.
+    texts = [" ".join(rnd.choices([f"{'ab'[i % 2]}{n}" for n in range(40)], k=rnd.randint(20, 60))) for i in range(3000)]
+    docs = spark.createDataFrame([(i if i else None, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    search.write_index(docs, f"{workdir}/index")
+    rows = spark.read.parquet(f"{workdir}/index").toArrow()
+    shard = {name: rows[name][0] for name in rows.column_names}
+    held = dict(zip(shard["terms"].as_py(), shard["sizes"].as_py()))
+    asked = [Counter(search.term_keys(search.terms(t)).tolist()) for t in texts[:20]]
+    found = pa.array([[{"term": t, "times": n, "held": held[t]} for t, n in c.items()] for c in asked],
+                     pa.list_(pa.struct({"term": pa.int64(), "times": pa.int32(), "held": pa.int64()})))
+    (packed,) = search._pack(len(texts))([pa.RecordBatch.from_arrays([pa.array(range(20)), found], ["query", "found"])])
+    group = search._Group({name: packed[name][0] for name in packed.schema.names}, 5)
+    average = shard["words"].as_py() / len(texts)
+    group.meet(shard, average)
+    blocks, first, best = group.scored + group.passed_over, group.passed_over, group.found().to_pylist()
+    assert first > 0.4 * blocks and None in {r["doc_id"] for r in best if r["query"] == 0}
+    group.meet(shard, average)  # now the best scores are known
+    assert group.passed_over - first >= first
+    assert max(r["score"] for r in group.found().to_pylist()) == max(r["score"] for r in best)
