@@ -72,6 +72,12 @@ def test_cutting_passages_keeps_columns_and_other_texts(docs, rows):
             assert texts[i] == (r.text if r.n_removed else text)
 
 
+def test_a_column_may_be_named_like_the_repeats(docs):
+    named = docs.withColumnRenamed("lang", "found")
+    cut = substrings.drop_repeats(named)
+    assert cut.columns == named.columns and {r.found for r in cut.collect()} == {"en"}
+
+
 def test_rows_with_one_id_are_no_repeats_of_each_other(spark, rows):
     long_text = rows[8][1]
     twice = table(spark, [(7, long_text, "en", "a"), (7, long_text, "en", "a"), (None, long_text, "en", "a")])
