@@ -262,7 +262,8 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 columns[text_at] = pc.if_else(pa.array(gone > 0), cut.column(4), part.column(text_at))
                 yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array((gone < words) | (words == 0)))
 
-    cut = joined.select(*(docs[c] for c in docs.columns), found["found"]).mapInArrow(run, docs.schema)
+    beside = found["found"].alias(max(docs.columns, key=len) + "_repeats")  # a name that no column of the table has
+    cut = joined.select(*(docs[c] for c in docs.columns), beside).mapInArrow(run, docs.schema)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut
