@@ -330,9 +330,14 @@ def dashboard_measures(m: SalesModel, by: Sequence[str] = ("year", "month"),
     PMTD the previous month's, YTD the running total of the year, YoY the growth
     over the same month a year earlier. With product_name or rep_name in ``by``
     each name has its revenue rank among all names in the rest of its group.
+    Slicers on year and month leave the earlier periods to compare with.
     """
     keys, filters = list(by), filters or {}
-    return computed_once(measure_rows(m, [*keys, *filters]), lambda rows: _dashboard(m, keys, filters, rows))
+    # A sliced month is still compared with the months before, so its slicers apply to the finished rows.
+    periods = _only(filters, ("year", "month")) if {"year", "month"} <= set(keys) else {}
+    filters = _without(filters, *periods)
+    return computed_once(measure_rows(m, [*keys, *filters]),
+                         lambda rows: apply_filters(_dashboard(m, keys, filters, rows), periods))
 
 
 def _dashboard(m: SalesModel, keys: list[str], filters: Filters, rows: DataFrame) -> DataFrame:

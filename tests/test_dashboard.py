@@ -95,3 +95,10 @@ def test_periods_by_group_and_grain(spark):
     assert {n: (r.revenue_mtd, r.revenue_ytd) for n, r in last.items()} == {"North": (0, 0), "South": (70, 70), None: (30, 30)}
     after = time_intelligence.mom_growth(m, by=["region_name"]).where("date = '2024-02-20'").collect()
     assert {r.region_name: r.revenue_pmtd for r in after} == {"North": 0, "South": 70, None: 30}
+
+
+def test_a_sliced_period_is_compared_with_earlier_ones(spark, odd_model):
+    whole = [r for r in measures.dashboard_measures(odd_model).collect() if r.year == 2024 and r.month in (1, 6)]
+    slicers = {"year": F.col("year") == 2024, "month": F.col("month").isin(1, 6)}
+    sliced = measures.dashboard_measures(odd_model, filters=slicers).collect()
+    assert sliced == whole and len(whole) == 2 and all(r.revenue_pmtd > 0 for r in whole)
