@@ -218,6 +218,24 @@ def test_quality_of_documents_the_model_has_not_seen(spark):
     assert {r.score for r in quality.score_quality(docs, labels.where("quality = 1")).collect()} == {1.0}
 
 
+def test_quality_follows_from_two_gaussian_densities():
+    rnd = np.random.default_rng(6)
+    width = len(quality.STATISTICS)
+    classes = [rnd.standard_normal((n, width)) @ rnd.standard_normal((width, width)) + shift for n, shift in ((70, 0.0), (200, 0.7))]
+    rows = [np.column_stack([np.ones(len(x)), x]) for x in classes]
+    model = quality.QuadraticDiscriminant.fit(np.stack([r.T @ r for r in rows]), to_pooled=0.3, to_diagonal=0.2, ridge=1e-4)
+    own = [np.cov(x, rowvar=False, bias=True) for x in classes]
+    pooled = sum(len(x) * c for x, c in zip(classes, own)) / 270
+    seen, density = np.vstack(classes)[::7], []
+    for x, cov in zip(classes, own):
+        cov = 0.7 * cov + 0.3 * pooled
+        cov = 0.8 * cov + 0.2 * np.diag(np.diag(cov)) + 1e-4 * np.eye(width)
+        apart = seen - x.mean(0)
+        distance = (apart * np.linalg.solve(cov, apart.T).T).sum(1)
+        density.append(len(x) / 270 * np.exp(-distance / 2) / np.sqrt(np.linalg.det(cov)))
+    assert np.allclose(model.good(seen), density[1] / (density[0] + density[1]), atol=1e-9)
+
+
 def test_language_of_documents_the_model_has_not_seen(spark):
     words = {"en": "the house of stone and light in a morning".split(), "de": "das haus aus stein und das licht am morgen".split(),
              "fr": "la maison de pierre et une lumière du matin".split()}
