@@ -183,6 +183,9 @@ def test_mix_reaches_the_targets_and_repeats_at_most_three_times(docs):
         assert own[0].source_size == sum(r.size for r in own) and own[0].target <= 3 * own[0].source_size + 1e-6
         assert abs(sum(r.copies * r.size for r in own) - own[0].target) <= 2 * max(r.size for r in own)
         assert all(0 <= r.copies <= 3 for r in own)
+        # One offset for all: every document gets one of two neighbouring numbers of copies, and only the sum is rounded.
+        rate = own[0].target / own[0].source_size if own[0].source_size else 0
+        assert all(abs(r.copies - rate) < 1 + 1e-9 for r in own) and abs(sum(r.copies for r in own) - len(own) * rate) < 1 + 1e-9
     copies = {r.doc_id: r.copies for r in plan}
     mixed = mixing.mix_sources(docs)
     assert mixed.columns == docs.columns
