@@ -101,7 +101,8 @@ def test_cleaning_cleaned_tables_changes_nothing(spark, odd_model, workdir):
 def test_values_made_up_to_need_cleaning(spark, workdir):
     products = [{"product_id": i, "product_name": n, "category": c} for i, (n, c) in enumerate(
         [("　Lamp\xa0", "Home"), ("a  b", " home "), ("É", "HOME"), ("", "HOME"), (" ", "Über"), (None, "über"), ("\x1cx", "ÜBER")])]
-    m = build_model(spark, products=products, customers=[{"customer_id": 1, "segment": "small  business"}, {"customer_id": 2, "segment": " smaLL business"}],
+    m = build_model(spark, products=products,
+                    customers=[{"customer_id": 1, "segment": "small  business"}, {"customer_id": 2, "segment": " smaLL business"}],
                     sales_orders=[{"order_id": 1, "status": "SHIPPED "}, {"order_id": 2, "status": "delivered"}, {"order_id": 3}])
     found = {(r.column_name, r.row_id): r.new_value for r in cleaning.standardise_sales_tables(m, workdir).collect()}
     assert found == {("product_name", 0): "Lamp", ("product_name", 4): "", ("category", 0): "HOME", ("category", 1): "HOME",
