@@ -4,9 +4,9 @@ A dimension (or the order headers) is broadcast only when its row count, read
 from the stored table, is under a bound (``revlens.broadcast.maxRows``, default
 1,000,000 rows). Callers project a dimension to the few columns they need
 (ids, names, a price), which keeps a row to about 100 bytes and the broadcast
-to about 100 MB at the bound. Beyond the bound the join is a shuffled hash join
-with the dimension as the build side, never a broadcast of the larger side,
-and adaptive execution splits partitions that a hot key (one product on a tenth
+to about 100 MB at the bound. Beyond the bound both sides are shuffled and
+sorted, which can spill to disk and never broadcasts the larger side, and
+adaptive execution splits partitions that a hot key (one product on a tenth
 of all lines, one customer on a few percent of orders) makes too large.
 """
 
@@ -28,10 +28,10 @@ def max_broadcast_rows(spark: SparkSession) -> int:
 def maybe_broadcast(spark: SparkSession, dim: DataFrame, rows: int) -> DataFrame:
     """Mark ``dim`` for broadcast when its known row count is within the bound.
 
-    Otherwise mark it as the build side of a shuffled hash join, so that the
-    other (larger) side is never chosen for a broadcast.
+    Otherwise ask for a sort-merge join, so that the other (larger) side is
+    never chosen for a broadcast and no partition has to fit in memory.
     """
-    return F.broadcast(dim) if rows <= max_broadcast_rows(spark) else dim.hint("shuffle_hash")
+    return F.broadcast(dim) if rows <= max_broadcast_rows(spark) else dim.hint("merge")
 
 
 def lookup(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner",

@@ -1,28 +1,24 @@
 """Global ranks and positions without a single-partition window.
 
 ``rank() over (order by x desc)`` with no ``partition by`` makes Spark move
-every row into one task. These helpers compute the same numbers in parallel:
-
-1. Each row gets an order-preserving *bucket* of its sort key: a pure function
-   of the key, so equal keys always share a bucket and every key in a lower
-   bucket sorts before every key in a higher one.
-2. Ranks are computed inside each bucket with a window partitioned by bucket.
-3. Per-bucket row counts (one row per bucket, a bounded table) give each bucket
-   the number of rows sorted before it; that offset is broadcast back.
-
-For amounts the bucket is a fine logarithmic scale (256 buckets per doubling,
-so a few tens of thousands of buckets at most); for ids it is the position
-among approximate quantiles of the ids themselves, at most ``buckets`` of them.
-Either way the per-bucket table that is broadcast back has a fixed bound.
+every row into one task. These helpers compute the same numbers in parallel.
+
+Positions (``number_rows``, ``position_by``): rows are dealt by ranges of the
+sort keys, and each partition's rows are counted on from the partitions before.
+
+Ranks with ties (``rank_by``): equal keys are counted first, so that a key
+shared by many rows is one row. Each key gets an order-preserving *bucket*, a
+pure function of the key on a fine logarithmic scale (256 buckets per doubling,
+so a few tens of thousands at most). Keys are ranked inside their bucket, and
+the number of rows in earlier buckets, a table of bounded size, is broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from revlens.operators.aggregates import checkpointed
 
@@ -39,27 +35,6 @@ def magnitude_bucket(x: Column, per_doubling: int = 256) -> Column:
     return (F.signum(xd) * F.floor(F.log2(F.abs(xd) + F.lit(1.0)) * F.lit(per_doubling))).cast("long")
 
 
-def quantile_bucket(df: DataFrame, column: str, buckets: int = 1024) -> Callable[[Column], Column]:
-    """Order-preserving buckets between approximate quantiles of ``df[column]``.
-
-    The boundaries are computed once with a fixed-size quantile sketch (at most
-    ``buckets - 1`` numbers reach the driver) and then used as a literal, so a
-    value's bucket is a pure function of the value and there are at most
-    ``buckets`` buckets, however the values are spread.
-    """
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(F.col(column).cast("double"), probs, 10_000).alias("b")).first()
-    bounds = sorted(set(row["b"] or [])) if row is not None else []
-
-    def bucket(x: Column) -> Column:
-        if not bounds:
-            return F.lit(0).cast("long")
-        xd = x.cast("double")
-        return F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b < xd)).cast("long")
-
-    return bucket
-
-
 def _offsets(counts: DataFrame, descending: bool) -> DataFrame:
     """Rows before each bucket. ``counts`` has one row per bucket (a bounded table)."""
     order = F.col(_BUCKET).desc_nulls_last() if descending else F.col(_BUCKET).asc_nulls_last()
@@ -73,15 +48,14 @@ def _key_order(key: Column, descending: bool) -> Column:
     return key.desc_nulls_last() if descending else key.asc_nulls_last()
 
 
-def rank_by(df: DataFrame, key: str, out: str = "rank", descending: bool = True,
-            bucket: Callable[[Column], Column] = magnitude_bucket) -> DataFrame:
+def rank_by(df: DataFrame, key: str, out: str = "rank", descending: bool = True) -> DataFrame:
     """Add ``out`` = 1 + number of rows whose ``key`` sorts strictly before (SQL ``rank()``).
 
     Ties share a rank and leave a gap; null keys rank after all others.
     """
     k = F.col(key)
     values = df.groupBy(k.alias(_KEY)).agg(F.count(F.lit(1)).alias(_COUNT))
-    values = values.withColumn(_BUCKET, bucket(F.col(_KEY)))
+    values = values.withColumn(_BUCKET, magnitude_bucket(F.col(_KEY)))
     w = Window.partitionBy(_BUCKET).orderBy(_key_order(F.col(_KEY), descending))
     values = values.withColumn(
         _LOCAL, F.coalesce(F.sum(_COUNT).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -97,13 +71,15 @@ def rank_by(df: DataFrame, key: str, out: str = "rank", descending: bool = True,
     )
 
 
-def number_rows(df: DataFrame, key: str, out: str) -> DataFrame:
-    """Add ``out`` = 1, 2, 3... in ascending order of ``key``; ``df`` is computed now, once.
+def number_rows(df: DataFrame, order: Column | str | Sequence[Column | str], out: str) -> DataFrame:
+    """Add ``out`` = 1, 2, 3... in the order of the sort keys ``order``; ``df`` is computed now.
 
-    Rows are dealt by ranges of the key and sorted there, so a row's number is
-    its place in its partition after the rows of all earlier partitions.
+    Rows are dealt by ranges of all sort keys and sorted there, so a row's
+    number is its place in its partition after the rows of all earlier
+    partitions. Only rows that are equal in every sort key have to share a task.
     """
-    placed = checkpointed(df.repartitionByRange(key).sortWithinPartitions(key).withColumn(
+    keys = [order] if isinstance(order, (Column, str)) else list(order)
+    placed = checkpointed(df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn(
         _LOCAL, F.monotonically_increasing_id()))
     part = F.shiftright(_LOCAL, 33)  # the upper bits of the id are the partition's number
     sizes = placed.groupBy(part.alias(_BUCKET)).agg(F.count(F.lit(1)).alias(_COUNT))
@@ -112,66 +88,10 @@ def number_rows(df: DataFrame, key: str, out: str) -> DataFrame:
         out, F.col(_OFFSET) + F.col(_LOCAL).bitwiseAND(F.lit((1 << 33) - 1)) + 1).drop(_BUCKET, _LOCAL, _OFFSET)
 
 
-def _order_surrogate(c: Column, dtype: T.DataType) -> Column:
-    """A number whose order follows ``c``'s order; null stays null.
-
-    Strings map to their first 7 UTF-8 bytes read as a right-padded 56-bit
-    number, which keeps Spark's byte-wise string order (ties only among
-    strings sharing those bytes).
-    """
-    if isinstance(dtype, T.StringType):
-        head = F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, 7)), 14, "0")
-        return F.when(c.isNotNull(), F.conv(head, 16, 10).cast("long"))
-    return c.cast("double")
-
-
-def position_by(df: DataFrame, key: str, ties: Sequence[str] = (), out: str = "rank",
-                descending: bool = True,
-                bucket: Callable[[Column], Column] = magnitude_bucket) -> DataFrame:
+def position_by(df: DataFrame, key: str, ties: Sequence[str] = (), out: str = "rank", descending: bool = True) -> DataFrame:
     """Add ``out`` = 1, 2, 3... in (``key``, then ``ties`` ascending) order (SQL ``row_number()``).
 
-    ``key`` nulls sort last; ``ties`` should make the order total so that
-    positions are deterministic. With ``ties``, a key value shared by a large
-    share of the rows is split too: the rows before a key group come from
-    ``rank_by`` (which collapses equal keys), and positions inside the group
-    are numbered over quantile buckets of the first tie column.
+    Nulls sort last everywhere. ``ties`` should make the order total so that
+    positions are deterministic; they also split rows that share one key value.
     """
-    if ties:
-        return _position_with_ties(df, key, list(ties), out, descending)
-    tagged = df.withColumn(_BUCKET, bucket(F.col(key)))
-    w = Window.partitionBy(_BUCKET).orderBy(
-        _key_order(F.col(key), descending), *[F.col(t).asc_nulls_last() for t in ties]
-    )
-    tagged = tagged.withColumn(_LOCAL, F.row_number().over(w))
-    counts = tagged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
-    offsets = F.broadcast(_offsets(counts, descending).withColumnRenamed(_BUCKET, "_rank_b2"))
-    return (
-        tagged.join(offsets, tagged[_BUCKET].eqNullSafe(offsets["_rank_b2"]))
-        .withColumn(out, (F.col(_OFFSET) + F.col(_LOCAL)).cast("long"))
-        .drop(_BUCKET, _LOCAL, _OFFSET, "_rank_b2")
-    )
-
-
-def _position_with_ties(df: DataFrame, key: str, ties: list[str], out: str, descending: bool) -> DataFrame:
-    first = ties[0]
-    ranked = rank_by(df, key, out="_rank_before", descending=descending)
-    surrogate = _order_surrogate(F.col(first), df.schema[first].dataType)
-    tagged = ranked.withColumn("_rank_tie", surrogate)
-    tie_bucket = quantile_bucket(tagged, "_rank_tie")
-    # Null tie values sort last: they get a bucket after every other one.
-    tagged = tagged.withColumn(_BUCKET, F.when(F.col("_rank_tie").isNull(), F.lit(1 << 20).cast("long"))
-                               .otherwise(tie_bucket(F.col("_rank_tie"))))
-    w = Window.partitionBy(key, _BUCKET).orderBy(*[F.col(t).asc_nulls_last() for t in ties])
-    tagged = tagged.withColumn(_LOCAL, F.row_number().over(w))
-    counts = tagged.groupBy(key, _BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
-    earlier = Window.partitionBy(key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        F.col(key).alias("_rank_k2"), F.col(_BUCKET).alias("_rank_b2"),
-        F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)).alias(_OFFSET),
-    )
-    joined = tagged.join(
-        offsets, tagged[key].eqNullSafe(offsets["_rank_k2"]) & (tagged[_BUCKET] == offsets["_rank_b2"])
-    )
-    return joined.withColumn(
-        out, (F.col("_rank_before") - F.lit(1) + F.col(_OFFSET) + F.col(_LOCAL)).cast("long")
-    ).drop("_rank_before", "_rank_tie", _BUCKET, _LOCAL, _OFFSET, "_rank_k2", "_rank_b2")
+    return number_rows(df, [_key_order(F.col(key), descending), *(F.col(t).asc_nulls_last() for t in ties)], out)

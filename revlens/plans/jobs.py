@@ -68,9 +68,10 @@ def export_raw_layer(m: SalesModel, out_dir: str, fmt: str = "csv", fact: DataFr
 
 
 def export_summaries(m: SalesModel, out_dir: str, fmt: str = "csv", fact: DataFrame | None = None) -> DataFrame:
-    """Materialise the six Delivered summaries from one shared, persisted Delivered fact."""
-    fact = fact if fact is not None else sales_fact(m)
-    dlv = delivered(fact).persist(StorageLevel.MEMORY_AND_DISK)
+    """Materialise the six Delivered summaries from one shared fact: ``fact``, which the caller persists, or one built here."""
+    if fact is not None:
+        return write_datasets(m.spark, out_dir, _summary_datasets(delivered(fact)), fmt)
+    dlv = delivered(sales_fact(m)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return write_datasets(m.spark, out_dir, _summary_datasets(dlv), fmt)
     finally:

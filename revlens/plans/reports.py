@@ -37,15 +37,13 @@ def category_totals(fact: DataFrame) -> DataFrame:
 
 def region_ranking(fact: DataFrame) -> DataFrame:
     """Region summary with a positional revenue rank (ties to the smaller name)."""
-    regions = checkpointed(region_summary(fact))
-    ranked = position_by(regions, "revenue", ties=["region_name"]).withColumn("rank", F.col("rank").cast("int"))
+    ranked = position_by(region_summary(fact), "revenue", ties=["region_name"]).withColumn("rank", F.col("rank").cast("int"))
     return ranked.select("rank", "region_name", "revenue", "profit", "orders").orderBy("rank")
 
 
 def rep_medals(fact: DataFrame) -> DataFrame:
     """Rep-region rows ranked by revenue; the first three get gold, silver and bronze."""
-    reps = checkpointed(rep_summary(fact))
-    ranked = position_by(reps, "revenue", ties=["rep_name", "region_name"]).withColumn("rank", F.col("rank").cast("int"))
+    ranked = position_by(rep_summary(fact), "revenue", ties=["rep_name", "region_name"]).withColumn("rank", F.col("rank").cast("int"))
     medal = F.element_at(F.array(*[F.lit(x) for x in MEDALS]), F.col("rank"))
     return ranked.select(
         "rank", "rep_name", "region_name", "orders", "revenue",

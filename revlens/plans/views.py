@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions import pct, ratio, round_amount
-from revlens.operators.aggregates import by_order_then
+from revlens.operators.aggregates import by_order_then, checkpointed
 from revlens.operators.ranking import rank_by
 from revlens.plans.fact import DELIVERED, is_delivered, sales_fact
 from revlens.sources.model import SalesModel, table_path
@@ -54,7 +54,7 @@ def product_performance(fact: DataFrame) -> DataFrame:
         F.sum("margin_pct").alias("_margin_sum"),
         F.count("margin_pct").alias("_margin_n"),
     )
-    per = per.withColumn("avg_margin_pct", ratio("_margin_sum", "_margin_n"))
+    per = checkpointed(per.withColumn("avg_margin_pct", ratio("_margin_sum", "_margin_n")))
     ranked = rank_by(per, "revenue", out="revenue_rank").withColumn("revenue_rank", F.col("revenue_rank").cast("int"))
     return ranked.select(
         "product_name", "category", "sub_category", "units_sold", "revenue", "profit",

@@ -69,8 +69,8 @@ def test_shuffled_joins_give_the_same_rows(name, no_broadcast, odd_dir, odd_duck
     assert_same_rows(df, odd_duck, reference_sql(name))
 
 
-def test_fact_plan_uses_shuffled_hash_joins(no_broadcast, odd_dir):
+def test_fact_plan_joins_by_sorting_which_can_spill(no_broadcast, odd_dir):
     df = fact.sales_fact(SalesModel.load(no_broadcast, odd_dir))
     df.limit(1).collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan and "ShuffledHashJoin" not in plan

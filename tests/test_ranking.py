@@ -1,11 +1,11 @@
-"""Bucketed global ranks and positions agree with a brute-force ranking."""
+"""Global ranks and positions agree with a brute-force ranking."""
 
 from __future__ import annotations
 
 import random
 from decimal import Decimal
 
-from revlens.operators.ranking import position_by, quantile_bucket, rank_by
+from revlens.operators.ranking import position_by, rank_by
 
 
 def _brute_rank(values):
@@ -42,13 +42,12 @@ def test_position_is_a_permutation_in_sort_order(spark):
     assert {r.id: r["rank"] for r in got} == want
 
 
-def test_ascending_positions_over_quantile_buckets(spark):
+def test_ascending_positions_of_clustered_ids(spark):
     rng = random.Random(3)
     # Clustered and sparse ids: most in a narrow range, a few far away.
     ids = rng.sample(range(1, 5_000), 400) + rng.sample(range(10**15, 10**15 + 10**12), 100)
     df = spark.createDataFrame([(i,) for i in ids], "request_id long")
-    got = position_by(df, "request_id", out="pos", descending=False,
-                      bucket=quantile_bucket(df, "request_id", buckets=16)).collect()
+    got = position_by(df, "request_id", out="pos", descending=False).collect()
     want = {v: i + 1 for i, v in enumerate(sorted(ids))}
     assert {r.request_id: r.pos for r in got} == want
 
