@@ -42,7 +42,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END = 1
 SHARD_TOKENS = 1 << 21
 _WORDS_HELD = 800_000
-_ROUNDS, _PAIRS, _LEAST = 6, 1024, 4
+_LEAST = 4  # a rule is stored as three integers, so it pays from four uses on
+_SPAN = 32  # pairs this many times rarer than the most frequent one wait for a later round
 _FIELDS = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                      ("doc_tokens", pa.list_(pa.int64())), ("first_rule", pa.int64()),
                      ("rules", pa.binary()), ("lengths", pa.binary()), ("symbols", pa.binary())])
@@ -50,6 +51,14 @@ _COLUMNS = ("part int, shard int, before long, doc_ids array<long>, doc_tokens a
             "rules binary, lengths binary, symbols binary")
 
 
+def _apart(at: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and pairs without those that overlap the same pair: of a run, every other one from the left."""
+    follows = np.append(False, (np.diff(at) == 1) & (keys[1:] == keys[:-1]))
+    place = np.arange(len(at))
+    free = (place - np.maximum.accumulate(np.where(follows, 0, place))) % 2 == 0
+    return at[free], keys[free]
+
+
 @dataclass
 class Grammar:
     """A compressed id sequence: symbols, and the pair and expanded length of every rule."""
@@ -61,46 +70,77 @@ class Grammar:
 
     @classmethod
     def compress(cls, ids: np.ndarray) -> Grammar:
-        """Re-Pair in rounds, each replacing up to ``_PAIRS`` of the most frequent pairs."""
+        """Re-Pair in rounds, until no pair occurs often enough to pay for its rule.
+
+        A round replaces the most frequent pairs together; where two of them
+        overlap, the more frequent one is taken. A pair that has become too rare
+        never gets frequent again, so later rounds look only at ``live`` places: those
+        beside new symbols and those of pairs that are still frequent.
+        """
         first_rule = int(ids.max(initial=0)) + 1
         symbols = ids.astype(np.int64)
-        rules, lengths = [np.zeros((0, 2), np.int64)], np.zeros(0, np.int64)
-        for _ in range(_ROUNDS):
-            keys = symbols[:-1] << 32 | symbols[1:]
-            slots = (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).astype(np.int64)
-            counts = np.bincount(slots, minlength=1 << 16)
-            enough = max(_LEAST, int(np.partition(counts, -_PAIRS)[-_PAIRS]))
-            likely = np.flatnonzero(counts[slots] >= enough)
-            pairs, times = np.unique(keys[likely], return_counts=True)
-            pairs = np.sort(pairs[np.argsort(-times, kind="stable")[:_PAIRS]][np.sort(-times)[:_PAIRS] <= -_LEAST])
-            if not len(pairs):
+        live = np.arange(len(symbols)) < len(symbols) - 1
+        rules, made = [np.zeros((0, 2), np.int64)], 0
+        while True:
+            at = np.flatnonzero(live)
+            keys = symbols[at] << 32 | symbols[at + 1]
+            slots = (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
+            at_most = np.bincount(slots, minlength=1)  # pairs can share a slot, so none is more frequent than this
+            if at_most.max() < _LEAST:
                 break
-            rule = np.minimum(np.searchsorted(pairs, keys[likely]), len(pairs) - 1)
-            match = pairs[rule] == keys[likely]
-            at, rule = likely[match], rule[match]
-            run = np.append(True, np.diff(at) != 1)  # of overlapping pairs, every other one from the left
-            place = np.arange(len(at))
-            free = (place - np.maximum.accumulate(np.where(run, place, 0))) % 2 == 0
-            at, rule = at[free], rule[free]
-            new = np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1)
-            size = np.where(new < first_rule, 1, np.append(lengths, 0)[np.maximum(new - first_rule, -1)])
-            symbols[at] = first_rule + len(lengths) + rule
-            symbols = np.delete(symbols, at + 1)
-            rules.append(new)
-            lengths = np.concatenate([lengths, size.sum(1)])
-        return cls(first_rule, np.concatenate(rules), lengths, symbols)
+            at_most, least = at_most[slots], max(_LEAST, int(at_most.max()) // _SPAN)
+            live[at[at_most < _LEAST]] = False
+            at, keys = _apart(at[at_most >= least], keys[at_most >= least])
+            order = np.argsort(keys)
+            at, keys = at[order], keys[order]
+            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            times = np.diff(starts, append=len(keys))
+            live[at[np.repeat(times < _LEAST, times)]] = False
+            if times.max() < _LEAST:
+                continue
+            chosen = np.flatnonzero(times >= min(least, times.max()))
+            chosen = chosen[np.argsort(times[chosen], kind="stable")]
+            rank = np.zeros(len(times), np.int64)
+            rank[chosen] = np.arange(1, len(chosen) + 1)
+            rank = np.repeat(rank, times)
+            claims = np.zeros(len(symbols) + 2, np.int64)
+            claims[at + 1] = rank
+            won = (rank > claims[at]) & (rank > claims[at + 2])
+            at, rank = at[won], rank[won]
+            pays = np.bincount(rank, minlength=len(chosen) + 1) >= _LEAST
+            at, rank = at[pays[rank]], rank[pays[rank]]
+            symbols[at] = first_rule + made + np.cumsum(pays)[rank] - 1
+            live[at] = live[np.maximum(at - 1, 0)] = True
+            kept = np.ones(len(symbols), bool)
+            kept[at + 1] = False
+            symbols, live = symbols[kept], live[kept]
+            live[-1] = False
+            pairs = keys[starts[chosen[pays[1:]]]]
+            rules.append(np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1))
+            made += len(pairs)
+        grammar = cls(first_rule, np.concatenate(rules), np.zeros(0, np.int64), symbols)
+        grammar.lengths = grammar._rule_lengths([len(r) for r in rules])
+        return grammar
+
+    def _rule_lengths(self, rounds: list[int]) -> np.ndarray:
+        """How many ids each rule stands for; the rules of one round use only those of earlier ones."""
+        lengths, at = np.ones(len(self.rules) + 1, np.int64), 0  # the last one is that of a plain id
+        for n in rounds:
+            parts = self.rules[at:at + n] - self.first_rule
+            lengths[at:at + n] = lengths[np.where(parts < 0, len(self.rules), parts)].sum(1)
+            at += n
+        return lengths[:-1]
 
     def _expansions(self) -> tuple[np.ndarray, np.ndarray]:
         """What each rule stands for, one after the other, and where each begins."""
-        starts = np.cumsum(self.lengths) - self.lengths
-        flat = np.zeros(int(self.lengths.sum()), np.int64)
-        for at, size, pair in zip(starts.tolist(), self.lengths.tolist(), self.rules.tolist()):
-            for symbol in pair:
-                rule = symbol - self.first_rule
-                n = 1 if rule < 0 else int(self.lengths[rule])
-                flat[at:at + n] = symbol if rule < 0 else flat[starts[rule]:starts[rule] + n]
-                at += n
-        return flat, starts
+        flat = self.rules.reshape(-1)
+        while (flat >= self.first_rule).any():
+            size = 1 + (flat >= self.first_rule)
+            at = (np.cumsum(size) - size)[size == 2]
+            pairs = self.rules[flat[size == 2] - self.first_rule]
+            flat = np.repeat(flat, size)
+            flat[at], flat[at + 1] = pairs[:, 0], pairs[:, 1]
+        return flat, np.cumsum(self.lengths) - self.lengths
 
     def tokens(self, start: int = 0, stop: int | None = None) -> np.ndarray:
         """The ids from ``start`` to before ``stop``; only the symbols that hold them are expanded."""

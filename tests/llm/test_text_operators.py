@@ -6,6 +6,7 @@ import math
 import os
 import random
 import zlib
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -175,6 +176,23 @@ def test_any_range_of_a_compressed_sequence_can_be_read():
             assert grammar.tokens(start, min(stop, len(ids))).tolist() == ids[start:min(stop, len(ids))].tolist()
 
 
+def test_compression_goes_on_until_no_pair_pays_for_its_rule():
+    rnd = np.random.default_rng(2)
+    phrases = [rnd.integers(0, 300, n) for n in rnd.integers(2, 40, 200)]
+    runs = [np.full(n, 7) for n in (2, 3, 5, 64, 1001)]
+    ids = np.concatenate([(phrases + runs)[i] for i in rnd.integers(0, len(phrases) + len(runs), 6000)])
+    grammar = token_files.Grammar.compress(ids)
+    assert grammar.tokens().tolist() == ids.tolist()
+    uses = Counter([*grammar.symbols.tolist(), *grammar.rules.ravel().tolist()])
+    assert all(uses[grammar.first_rule + i] for i in range(len(grammar.rules)))
+    left, last = Counter(), None
+    for pair in zip(grammar.symbols.tolist(), grammar.symbols[1:].tolist()):
+        last = None if pair == last else pair  # of overlapping pairs, every other one counts
+        left[last] += last is not None
+    assert max(left.values()) < 4
+    assert len(grammar.symbols) + 3 * len(grammar.rules) < len(ids) / 8
+
+
 def test_mix_reaches_the_targets_and_repeats_at_most_three_times(docs):
     plan = mixing.planned_copies(docs.withColumnRenamed("copies", "other")).join(docs.select("doc_id", "source"), "doc_id").collect()
     assert sum(r.target for r in {r.source: r for r in plan}.values()) == pytest.approx(sum(r.size for r in plan))
