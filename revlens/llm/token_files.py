@@ -40,7 +40,7 @@ from revlens.session import shared_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END = 1
-SHARD_TOKENS = 1 << 21
+SHARD_TOKENS = 1 << 20
 _WORDS_HELD = 800_000
 _LEAST = 4  # a rule is stored as three integers, so it pays from four uses on
 _SPAN = 32  # pairs this many times rarer than the most frequent one wait for a later round
@@ -80,11 +80,13 @@ class Grammar:
         first_rule = int(ids.max(initial=0)) + 1
         symbols = ids.astype(np.int64)
         live = np.arange(len(symbols)) < len(symbols) - 1
+        claims = np.zeros(len(symbols) + 2, np.int32)  # by place, how frequent the pair is that wants it; else 0
         rules, made = [np.zeros((0, 2), np.int64)], 0
         while True:
             at = np.flatnonzero(live)
             keys = symbols[at] << 32 | symbols[at + 1]
-            slots = (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
+            bits = min(max(len(at), 2).bit_length(), 18)
+            slots = (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64)
             at_most = np.bincount(slots, minlength=1)  # pairs can share a slot, so none is more frequent than this
             if at_most.max() < _LEAST:
                 break
@@ -100,12 +102,12 @@ class Grammar:
                 continue
             chosen = np.flatnonzero(times >= min(least, times.max()))
             chosen = chosen[np.argsort(times[chosen], kind="stable")]
-            rank = np.zeros(len(times), np.int64)
+            rank = np.zeros(len(times), np.int32)
             rank[chosen] = np.arange(1, len(chosen) + 1)
             rank = np.repeat(rank, times)
-            claims = np.zeros(len(symbols) + 2, np.int64)
             claims[at + 1] = rank
             won = (rank > claims[at]) & (rank > claims[at + 2])
+            claims[at + 1] = 0
             at, rank = at[won], rank[won]
             pays = np.bincount(rank, minlength=len(chosen) + 1) >= _LEAST
             at, rank = at[pays[rank]], rank[pays[rank]]
