@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from revlens.llm import nearest, search
 
@@ -62,6 +63,17 @@ def test_search_matches_bm25_of_every_document(spark, workdir):
         assert found.get(q, []) == [(i, round(scores[i], 9)) for i in want]
 
 
+def test_every_shard_of_an_index_has_its_own_file(spark, workdir, monkeypatch):
+    monkeypatch.setattr(search, "SHARD_BYTES", 2_000)
+    docs = spark.createDataFrame([(i, f"common w{i} " * 5) for i in range(400)], "doc_id long, text string").coalesce(1)
+    search.write_index(docs, f"{workdir}/index")
+    index = spark.read.parquet(f"{workdir}/index")
+    shards = [r["count"] for r in index.groupBy(F.input_file_name()).count().collect()]
+    assert len(shards) > 5 and set(shards) == {1}
+    queries = spark.createDataFrame([(1, "w399")], "query_id long, text string")
+    assert [r.doc_id for r in search.search(index, queries).collect()] == [399]
+
+
 def test_search_of_an_empty_corpus(spark, workdir):
     docs = spark.createDataFrame([], "doc_id long, text string")
     search.write_index(docs, f"{workdir}/none")
