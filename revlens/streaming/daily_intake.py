@@ -47,7 +47,7 @@ def daily_totals(m: SalesModel, out_dir: str) -> DataFrame:
         round_amount(F.sum("value")).alias("requested_revenue")).orderBy("order_date")
 
 
-def run_daily_intake(m: SalesModel, requests_folder: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def run_daily_intake(m: SalesModel, requests_folder: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     stream = stream_table(m.spark, requests_folder, "order_requests", schemas.ORDER_REQUESTS, files_per_batch)
     run_until_caught_up(stream, daily_handler(m, out_dir), os.path.join(out_dir, "_checkpoint"))
     return daily_totals(m, out_dir)

@@ -19,14 +19,20 @@ from revlens.sources.files import is_file
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, schema: T.StructType,
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int | None = None) -> DataFrame:
     """Stream a table's Parquet files in arrival (file modification) order.
 
+    A micro-batch takes all files that have arrived, or ``files_per_batch`` of
+    them. Every batch looks at what earlier ones have stored, so working off a
+    long backlog in small batches takes time that grows with its square.
+
     ``<folder>/<table>.parquet`` may be a folder of part files or a single file;
     a single file is picked out of its folder by name.
     """
     path = os.path.join(folder, f"{table}.parquet")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)

@@ -40,7 +40,7 @@ def current_status(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_changes(spark.createDataFrame([], schemas.ORDER_STATUS_CHANGES) if changes is None else changes)
 
 
-def run_latest_status(spark: SparkSession, changes_folder: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def run_latest_status(spark: SparkSession, changes_folder: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Run the status stream over the change files present now; return the current status per order."""
     stream = stream_table(spark, changes_folder, "order_status_changes", schemas.ORDER_STATUS_CHANGES,
                           files_per_batch)

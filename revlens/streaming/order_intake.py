@@ -16,6 +16,7 @@ from revlens.plans.intake import apply_requests
 from revlens.session import output_root
 from revlens.sources import schemas
 from revlens.sources.model import SalesModel, table_path
+from revlens.sources.published import PublishedTables
 from revlens.streaming.feeds import run_until_caught_up, stream_table
 
 
@@ -28,11 +29,12 @@ def intake_handler(m: SalesModel, out_dir: str):
     return handle
 
 
-def run_order_intake(m: SalesModel, requests_folder: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def run_order_intake(m: SalesModel, requests_folder: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Run the intake stream over the request files present now; return all outcomes so far."""
     stream = stream_table(m.spark, requests_folder, "order_requests", schemas.ORDER_REQUESTS, files_per_batch)
     run_until_caught_up(stream, intake_handler(m, out_dir), os.path.join(out_dir, "_checkpoint"))
-    return apply_requests(m, m.requests.limit(0), out_dir)
+    outcomes = PublishedTables(m.spark, out_dir).read("outcomes")
+    return apply_requests(m, m.requests.limit(0), out_dir) if outcomes is None else outcomes
 
 
 def stream_order_intake_job(spark: SparkSession, tables_dir: str) -> DataFrame:

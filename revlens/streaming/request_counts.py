@@ -54,7 +54,7 @@ def hourly_counts(spark: SparkSession, out_dir: str, lateness: int | None = DEFA
                         "requests", "customers", "units").orderBy("window_start")
 
 
-def run_hourly_counts(spark: SparkSession, requests_folder: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def run_hourly_counts(spark: SparkSession, requests_folder: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Run the stream over the request files present now, and count all hours, as if no more were to come."""
     stream = stream_table(spark, requests_folder, "order_requests", schemas.ORDER_REQUESTS, files_per_batch)
     run_until_caught_up(stream, hourly_handler(out_dir), os.path.join(out_dir, "_checkpoint"))

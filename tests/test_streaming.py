@@ -70,6 +70,18 @@ def test_intake_stream_creates_each_order_once(spark, odd_model, workdir):
     assert sorted(outcomes.drop("order_id", "item_id").collect()) == sorted(batch.collect())
 
 
+def test_a_backlog_is_taken_in_at_once(spark, odd_model, workdir):
+    parts = _split_feed(odd_model.requests, os.path.join(workdir, "parts"), "order_requests", 5, "received_at")
+    feed, out = os.path.join(workdir, "feed"), os.path.join(workdir, "out")
+    _stage(spark, parts, feed, "order_requests", 5)
+    outcomes = order_intake.run_order_intake(odd_model, feed, out)
+    assert len(os.listdir(os.path.join(out, "versions"))) == 1
+    by_file = order_intake.run_order_intake(odd_model, feed, os.path.join(workdir, "by_file"), files_per_batch=1)
+    assert len(os.listdir(os.path.join(workdir, "by_file", "versions"))) == 5
+    ids = ("order_id", "item_id")
+    assert sorted(outcomes.drop(*ids).collect()) == sorted(by_file.drop(*ids).collect())
+
+
 def test_hourly_counts_final_result_after_restart(spark, odd_model, odd_duck, workdir):
     parts = _split_feed(odd_model.requests, os.path.join(workdir, "parts"), "order_requests", 3, "received_at")
     feed, out = os.path.join(workdir, "feed"), os.path.join(workdir, "out")
