@@ -28,6 +28,15 @@ def test_csv_round_trip_keeps_awkward_strings(spark, workdir):
     assert sorted(back.collect(), key=lambda r: r.product_id) == sorted(df.collect(), key=lambda r: r.product_id)
 
 
+def test_csv_files_are_much_smaller_than_their_text(spark, workdir):
+    rows = spark.range(20_000).selectExpr("id as region_id", "'North' as region_name", "'India' as country").coalesce(1)
+    path = os.path.join(workdir, "regions")
+    write_dataset(rows, path, "csv")
+    size = sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.startswith("part-"))
+    assert size < 20_000 * len("12345,North,India") / 3
+    assert spark.read.option("header", "true").csv(path).count() == 20_000
+
+
 def test_fact_csv_reads_back_exactly(spark, odd_model, workdir):
     f = fact.sales_fact(odd_model)
     path = os.path.join(workdir, "sales_raw")
