@@ -20,6 +20,7 @@ from revlens.plans import (
     time_intelligence,
     views,
 )
+from revlens.sources import model
 from revlens.sources.model import SalesModel
 from tests.compare import assert_same_rows
 
@@ -74,3 +75,11 @@ def test_fact_plan_joins_by_sorting_which_can_spill(no_broadcast, odd_dir):
     df.limit(1).collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_parts_of_the_order_lines_stay_small(spark, odd_dir, odd_duck, monkeypatch):
+    monkeypatch.setattr(model, "LINES_PER_PART", 200)
+    m = SalesModel.load(spark, odd_dir)
+    lines = m.lines()
+    assert lines.rdd.getNumPartitions() >= m.row_count("order_items") / 200 > 8
+    assert_same_rows(fact.sales_fact(m), odd_duck, reference_sql("sales_fact"))
