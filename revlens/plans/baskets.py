@@ -23,7 +23,7 @@ PIECE = 64
 def products_held(m: SalesModel) -> DataFrame:
     """(order_id, product_id), each pair once: the known products in Delivered orders."""
     orders = m.orders.where(is_delivered()).select("order_id")
-    lines = m.items.select("order_id", "product_id").repartition("order_id").distinct()
+    lines = m.items_by_order().select("order_id", "product_id").distinct()
     held = lookup(lines, orders, "order_id", "left_semi", dim_rows=m.row_count("sales_orders"))
     return lookup(held, m.products.select("product_id"), "product_id", "left_semi", dim_rows=m.row_count("products"))
 
