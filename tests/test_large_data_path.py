@@ -77,6 +77,20 @@ def test_fact_plan_joins_by_sorting_which_can_spill(no_broadcast, odd_dir):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan and "ShuffledHashJoin" not in plan
 
 
+def test_fact_stays_partitioned_by_order_when_products_are_many(no_broadcast, odd_dir):
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    rows = fact.sales_fact(SalesModel.load(no_broadcast, odd_dir))
+    assert shuffles(rows.groupBy("order_id").agg({"*": "count", "customer_name": "max", "product_name": "max"})) == shuffles(rows)
+
+
+def test_many_products_keep_lines_of_repeated_product_rows(no_broadcast, odd_dir):
+    m = SalesModel.load(no_broadcast, odd_dir)
+    once = fact.sales_fact(m).count()
+    assert once > 0 and fact.sales_fact(m.replace(products=m.products.unionAll(m.products))).count() == 2 * once
+
+
 def test_parts_of_the_order_lines_stay_small(spark, odd_dir, odd_duck, monkeypatch):
     monkeypatch.setattr(model, "LINES_PER_PART", 200)
     m = SalesModel.load(spark, odd_dir)
