@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import pytest
 
+from revlens.operators import joins
 from revlens.plans import (
+    approx,
     core,
     fact,
     intake,
@@ -97,3 +99,12 @@ def test_parts_of_the_order_lines_stay_small(spark, odd_dir, odd_duck, monkeypat
     lines = m.lines()
     assert lines.rdd.getNumPartitions() >= m.row_count("order_items") / 200 > 8
     assert_same_rows(fact.sales_fact(m), odd_duck, reference_sql("sales_fact"))
+
+
+def test_order_value_quantiles_never_broadcast_too_many_customers(spark, odd_dir, monkeypatch):
+    m = SalesModel.load(spark, odd_dir)
+    few = approx.approx_order_value_quantiles(m).collect()
+    monkeypatch.setattr(joins, "DEFAULT_MAX_BROADCAST_ROWS", 0)
+    many = approx.approx_order_value_quantiles(m)
+    assert many.collect() == few
+    assert "BroadcastHashJoin" not in many._jdf.queryExecution().executedPlan().toString()
