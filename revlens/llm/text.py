@@ -211,3 +211,58 @@ class WordIds:
         at = np.concatenate(found)
         sizes = self._lengths[at].astype(np.int64)
         return self._ids[gather(self._starts[at], sizes)], np.add.reduceat(sizes, np.cumsum([0, *counts[:-1]]))
+
+
+class HashedWords:
+    """Encodes texts word by word, and each different word once, without a Python object per word.
+
+    Words are those of ``split_words``, told apart by 64-bit hashes. ``encode`` gives
+    the ids of a list of words, one after the other, and the number of ids of each.
+    Words met before are remembered, and forgotten when there are more than ``held``.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], end: int, held: int) -> None:
+        self._encode, self._end, self._held, self._powers = encode, end, held, Powers()
+        self._forget()
+
+    def _forget(self) -> None:
+        self._hashes, self._numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)  # in the order of the hashes
+        # Number 0 stands for the end of a text.
+        self._ids, self._lengths, self._starts = np.array([self._end], np.int32), np.ones(1, np.int32), np.zeros(1, np.int64)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts, the end id after each, and the number of ids of each text."""
+        if len(self._hashes) > self._held:
+            self._forget()
+        words = split_words(texts)
+        hashes = SpanHash(words.data, self._powers).of(words.starts, words.ends)
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        first = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
+        different = hashes[first]
+        self._learn(different, words, order[first])
+        numbers = np.empty(len(order), np.int32)
+        numbers[order] = self._numbers[np.searchsorted(self._hashes, different)][np.cumsum(first) - 1]
+        numbers = np.insert(numbers, words.first[1:], 0)
+        sizes = self._lengths[numbers].astype(np.int64)
+        ends = np.cumsum(words.counts + 1)
+        return self._ids[gather(self._starts[numbers], sizes)], np.diff(np.cumsum(sizes)[ends - 1], prepend=0)
+
+    def _learn(self, hashes: np.ndarray, words: Words, at: np.ndarray) -> None:
+        """Encode those of the different words, which stand at ``at``, that weren't met before."""
+        place = np.searchsorted(self._hashes, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = place < len(self._hashes)
+        new[inside] = self._hashes[place[inside]] != hashes[inside]
+        if not new.any():
+            return
+        starts = words.starts[at[new]]
+        lengths = words.ends[at[new]] - starts + 1
+        lines = words.data.take(gather(starts, lengths), mode="clip")
+        lines[np.cumsum(lengths) - 1] = ord("\n")
+        ids, lengths = self._encode(lines.tobytes().decode().split("\n")[:-1])
+        numbers = len(self._lengths) + np.arange(len(lengths), dtype=np.int32)
+        self._hashes, self._numbers = (np.insert(a, place[new], b) for a, b in ((self._hashes, hashes[new]), (self._numbers, numbers)))
+        self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
+        self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
+        self._lengths = np.concatenate([self._lengths, lengths.astype(np.int32)])

@@ -35,13 +35,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.llm import read
-from revlens.llm.text import WordIds, blocks, gather, lists
+from revlens.llm.text import HashedWords, WordIds, blocks, gather, lists
 from revlens.session import shared_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END = 1
 SHARD_TOKENS = 1 << 20
-_WORDS_HELD = 800_000
+_WORDS_HELD, _PARTS_HELD = 3_000_000, 800_000
 _LEAST = 4  # a rule is stored as three integers, so it pays from four uses on
 _SPAN = 32  # pairs this many times rarer than the most frequent one wait for a later round
 _FIELDS = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
@@ -53,10 +53,12 @@ _COLUMNS = ("part int, shard int, before long, doc_ids array<long>, doc_tokens a
 
 def _apart(at: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places and pairs without those that overlap the same pair: of a run, every other one from the left."""
-    follows = np.append(False, (np.diff(at) == 1) & (keys[1:] == keys[:-1]))
-    place = np.arange(len(at))
-    free = (place - np.maximum.accumulate(np.where(follows, 0, place))) % 2 == 0
-    return at[free], keys[free]
+    follows = np.flatnonzero(keys[1:] == keys[:-1])
+    follows = follows[at[follows + 1] - at[follows] == 1] + 1
+    place = np.arange(len(follows))
+    first = np.append(True, np.diff(follows) != 1)[:len(follows)]
+    taken = follows[(place - np.maximum.accumulate(np.where(first, place, 0))) % 2 == 0]
+    return (np.delete(at, taken), np.delete(keys, taken)) if len(taken) else (at, keys)
 
 
 @dataclass
@@ -92,7 +94,8 @@ class Grammar:
                 break
             at_most, least = at_most[slots], max(_LEAST, int(at_most.max()) // _SPAN)
             live[at[at_most < _LEAST]] = False
-            at, keys = _apart(at[at_most >= least], keys[at_most >= least])
+            frequent = np.flatnonzero(at_most >= least)
+            at, keys = _apart(at[frequent], keys[frequent])
             order = np.argsort(keys)
             at, keys = at[order], keys[order]
             starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
@@ -115,6 +118,7 @@ class Grammar:
             live[at] = live[np.maximum(at - 1, 0)] = True
             kept = np.ones(len(symbols), bool)
             kept[at + 1] = False
+            kept = np.flatnonzero(kept)
             symbols, live = symbols[kept], live[kept]
             live[-1] = False
             pairs = keys[starts[chosen[pays[1:]]]]
@@ -171,11 +175,11 @@ class WordTokenizer:
     """
 
     _LATIN = "!-;=-~À-įı-ž"
-    _IS_LATIN = re.compile(f"[{_LATIN}]+")
+    _OTHER_LINE = re.compile(rf"(^[{_LATIN}]*[^{_LATIN}\n].*)", re.MULTILINE)
     # One word a line. A line with any other character is one part; a line's end gives an empty part.
     _PART = re.compile(rf"(^[{_LATIN}]*[^{_LATIN}\n].*|'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+)|\n", re.MULTILINE)
     _BORDER = "\x1f"
-    _TOGETHER = 256
+    _TOGETHER = 1_024
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
@@ -183,7 +187,7 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._border, = self._ids(self._BORDER)
-        self._parts = WordIds(self._encode, self._PART.findall, -1, held=_WORDS_HELD)
+        self._parts = WordIds(self._encode, self._PART.findall, -1, held=_PARTS_HELD)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -205,26 +209,17 @@ class WordTokenizer:
 
     def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words, one after the other, and the number of ids of each."""
-        lines = "\n".join([w.lower() if self._IS_LATIN.fullmatch(w) else w for w in words])
-        ids, _ = self._parts.encode([lines])
+        stretches = self._OTHER_LINE.split("\n".join(words))
+        stretches[::2] = map(str.lower, stretches[::2])
+        ids, _ = self._parts.encode(["".join(stretches)])
         ends = np.flatnonzero(ids < 0)
         return ids[ids >= 0].astype(np.int64), np.diff(ends, prepend=-1) - 1
 
 
-_SEPARATORS = "\x1c\x1d\x1e\x1f"  # space to Python, but not to the tokenizer
-_WORD = re.compile(f"[\\S{_SEPARATORS}]+")
-
-
-def _split(text: str | None) -> list[str]:
-    if not text:
-        return []
-    return _WORD.findall(text) if any(c in text for c in _SEPARATORS) else text.split()
-
-
 @cache
-def _known_words(tokenizer_path: str) -> WordIds:
+def _known_words(tokenizer_path: str) -> HashedWords:
     """The words met so far; a Python worker keeps them for its later tasks."""
-    return WordIds(WordTokenizer(tokenizer_path), _split, END, held=_WORDS_HELD)
+    return HashedWords(WordTokenizer(tokenizer_path), END, held=_WORDS_HELD)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
@@ -250,7 +245,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
         for batch in batches:
             names, texts = batch.columns
             for start, stop in blocks(texts):
-                ids, counts = words.encode(texts.slice(start, stop - start).to_pylist())
+                ids, counts = words.encode(texts.slice(start, stop - start))
                 held.append((names.slice(start, stop - start).to_pylist(), counts, ids))
                 size = sum(len(h[2]) for h in held)
                 if size >= SHARD_TOKENS:

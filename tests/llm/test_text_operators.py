@@ -5,17 +5,20 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
 from tokenizers import Tokenizer
 
 from revlens.llm import language, mixing, pieces, quality, simhash, substrings, token_counts, token_files
+from revlens.llm.text import HashedWords
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int, found_id string, copies long, score double"
 VOCABULARY = "the of and in stone river green hill walks over under house light dark morning evening".split()
@@ -144,6 +147,21 @@ def test_pieces_of_words_with_repeating_pairs():
     assert [a.tolist() for a in np.split(ids, np.cumsum(lengths)[:-1])] == [library.encode(w[1:]) for w in words]
 
 
+def test_each_different_word_is_encoded_once_over_all_texts():
+    asked = []
+
+    def encode(words):
+        asked.extend(words)
+        return np.array([ord(c) for w in words for c in w]), np.array([len(w) for w in words])
+
+    known = HashedWords(encode, end=-1, held=100)
+    for texts in (["b a\tb", None, "", " \n"], ["a é\x1cc\u00a0d b", "é"], [None]):
+        ids, counts = known.encode(pa.array(texts, pa.string()))
+        want = [[*map(ord, "".join(re.split("[ \t\n]+", t or ""))), -1] for t in texts]
+        assert ids.tolist() == [i for own in want for i in own] and counts.tolist() == [len(own) for own in want]
+    assert sorted(asked) == ["a", "b", "é", "é\x1cc\u00a0d"]
+
+
 def test_token_files_hold_the_librarys_ids_in_order(spark, docs, rows, workdir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
     library = Tokenizer.from_file(path)
